@@ -3,3 +3,161 @@
 A job that stores something also takes `out_dir`. Without it the job is a trial run, whose outputs
 lie in scratch space until the application ends. Input tables are never changed.
 """
+
+from ludorank.plans.crawl import (
+    advance_crawl,
+    compact_raw_responses,
+    crawl_status_report,
+    land_fetch_outcomes,
+    plan_item_crawl,
+    plan_rating_crawl,
+    resume_rating_crawl,
+    retry_failed_requests,
+    unanswered_id_ranges,
+)
+from ludorank.plans.database import (
+    database_append_responses,
+    database_replace_catalog,
+    database_scan_ratings,
+)
+from ludorank.plans.end_to_end import raw_to_recommendations
+from ludorank.plans.exchange import (
+    export_rate_events,
+    import_rate_events,
+    read_rating_lines,
+    write_squares_sequence_file,
+)
+from ludorank.plans.load import (
+    clean_payloads,
+    extract_ratings_for_item,
+    load_item_catalog,
+    load_item_ratings,
+    malformed_payloads,
+    strict_refresh,
+)
+from ludorank.plans.merge import (
+    extend_user_dictionary,
+    merge_catalog,
+    merge_ratings,
+    rating_changes_between_crawls,
+    remap_user_factors,
+)
+from ludorank.plans.predictions import (
+    approx_error_quantiles,
+    evaluate_saved_model,
+    join_predictions,
+    lookup_user_ids,
+    model_error_by_activity,
+    predict_requested_ratings,
+    predict_with_fallback,
+)
+from ludorank.plans.recommendations import (
+    approx_recommendations,
+    approx_similar_users,
+    cluster_items_by_factors,
+    ranking_quality,
+    recommend_for_all_users,
+    recommend_named_items,
+    recommend_unrated_items,
+    similar_items_by_factors,
+    similar_items_by_ratings,
+    top_users_per_item,
+)
+from ludorank.plans.reports import (
+    approx_distinct_raters,
+    approx_most_rated_items,
+    item_rating_summary,
+    latest_ratings,
+    rating_coverage,
+    rating_graph_components,
+    top_games_per_year,
+    user_rating_summary,
+    validate_ratings,
+)
+from ludorank.plans.training import (
+    fold_in_new_items,
+    fold_in_new_users,
+    rating_bias_baseline,
+    refine_saved_factors,
+    reload_model_and_score,
+    save_and_load_factors,
+    train_and_evaluate_from_lines,
+    train_factor_model,
+)
+from ludorank.plans.tuning import (
+    assign_folds,
+    cross_validate_regularization,
+    out_of_fold_predictions,
+    select_model_on_later_ratings,
+    train_tune_and_predict,
+)
+
+__all__ = [
+    "plan_item_crawl",
+    "plan_rating_crawl",
+    "resume_rating_crawl",
+    "land_fetch_outcomes",
+    "advance_crawl",
+    "retry_failed_requests",
+    "compact_raw_responses",
+    "crawl_status_report",
+    "unanswered_id_ranges",
+    "load_item_catalog",
+    "load_item_ratings",
+    "strict_refresh",
+    "clean_payloads",
+    "malformed_payloads",
+    "extract_ratings_for_item",
+    "merge_catalog",
+    "merge_ratings",
+    "extend_user_dictionary",
+    "rating_changes_between_crawls",
+    "remap_user_factors",
+    "database_scan_ratings",
+    "database_append_responses",
+    "database_replace_catalog",
+    "export_rate_events",
+    "import_rate_events",
+    "read_rating_lines",
+    "write_squares_sequence_file",
+    "validate_ratings",
+    "latest_ratings",
+    "rating_coverage",
+    "item_rating_summary",
+    "user_rating_summary",
+    "top_games_per_year",
+    "rating_graph_components",
+    "approx_distinct_raters",
+    "approx_most_rated_items",
+    "train_factor_model",
+    "train_and_evaluate_from_lines",
+    "save_and_load_factors",
+    "reload_model_and_score",
+    "refine_saved_factors",
+    "fold_in_new_users",
+    "fold_in_new_items",
+    "rating_bias_baseline",
+    "assign_folds",
+    "cross_validate_regularization",
+    "out_of_fold_predictions",
+    "train_tune_and_predict",
+    "select_model_on_later_ratings",
+    "lookup_user_ids",
+    "predict_requested_ratings",
+    "predict_with_fallback",
+    "join_predictions",
+    "evaluate_saved_model",
+    "approx_error_quantiles",
+    "model_error_by_activity",
+    "recommend_named_items",
+    "recommend_for_all_users",
+    "recommend_unrated_items",
+    "top_users_per_item",
+    "approx_recommendations",
+    "ranking_quality",
+    "similar_items_by_factors",
+    "similar_items_by_ratings",
+    "approx_similar_users",
+    "cluster_items_by_factors",
+    "raw_to_recommendations",
+]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scratch_roots: dict[str, str] = {}
+_scratch_roots: dict[tuple[str, str], str] = {}
 _scratch_lock = threading.Lock()
 
 
@@ -66,11 +66,12 @@ class Folder:
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """An unused path in shared storage, whose contents last until the application ends."""
+    shared = _checkpoint_root(spark)
+    owner = (spark.sparkContext.applicationId, shared)
     with _scratch_lock:
-        application = spark.sparkContext.applicationId
-        if application not in _scratch_roots:
-            _scratch_roots[application] = _create_scratch_root(spark)
-    return Folder(spark, f"{_scratch_roots[application]}/{uuid.uuid4().hex}")
+        if owner not in _scratch_roots:
+            _scratch_roots[owner] = _create_scratch_root(Folder(spark, shared))
+    return Folder(spark, f"{_scratch_roots[owner]}/{uuid.uuid4().hex}")
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> Folder:
@@ -89,8 +90,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _create_scratch_root(spark: SparkSession) -> str:
-    own = Folder(spark, _checkpoint_root(spark)) / f"ludorank-{uuid.uuid4().hex}"
+def _create_scratch_root(shared: Folder) -> str:
+    """Make a subfolder for this application, the only thing that the library ever removes."""
+    own = shared / f"ludorank-{uuid.uuid4().hex}"
     own._files.mkdirs(own._location)
     own._files.deleteOnExit(own._location)
     return own.path

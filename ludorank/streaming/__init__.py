@@ -2,3 +2,30 @@
 
 Run one again with the same `out_dir` to go on from there; nothing is lost or counted twice.
 """
+
+from ludorank.streaming.crawl import (
+    stream_crawl_health,
+    stream_land_outcomes,
+    stream_load_ratings,
+    stream_upsert_catalog,
+)
+from ludorank.streaming.ratings import (
+    stream_export_events,
+    stream_trending_items,
+    stream_upsert_ratings,
+)
+from ludorank.streaming.retraining import stream_retrain_model
+from ludorank.streaming.serving import stream_model_error, stream_score_requests
+
+__all__ = [
+    "stream_land_outcomes",
+    "stream_crawl_health",
+    "stream_upsert_catalog",
+    "stream_load_ratings",
+    "stream_export_events",
+    "stream_upsert_ratings",
+    "stream_trending_items",
+    "stream_score_requests",
+    "stream_model_error",
+    "stream_retrain_model",
+]
