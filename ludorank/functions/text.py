@@ -58,10 +58,12 @@ def shortest_float_text(value: Column) -> Column:
     A cast gives just that, except that before Java 19 it can add a needless digit in exponent
     form. Those rare values take the first precision that reads back unchanged.
     """
+
+    def scientific(decimals: Column) -> Column:
+        return F.printf(F.format_string("%%.%dE", decimals), value)
+
+    attempts = F.transform(F.sequence(F.lit(1), F.lit(FLOAT_DIGITS - 1)), scientific)
+    shortest = F.get(F.filter(attempts, lambda attempt: attempt.cast("float") == value), 0)
+    bare_exponent = F.regexp_replace(shortest, r"E\+?(-?)0*", "E$1")
     plain = value.cast("string")
-    attempts = F.transform(
-        F.sequence(F.lit(1), F.lit(FLOAT_DIGITS - 1)),
-        lambda decimals: F.printf(F.concat(F.lit("%."), decimals.cast("string"), F.lit("E")), value),
-    )
-    exact = F.get(F.filter(attempts, lambda attempt: attempt.cast("float") == value), 0)
-    return F.when(plain.contains("E"), F.regexp_replace(exact, r"E\+?(-?)0*", "E$1")).otherwise(plain)
+    return F.when(plain.contains("E"), bare_exponent).otherwise(plain)

@@ -11,6 +11,11 @@ def dot(left: Column | str, right: Column | str) -> Column:
     return _total(F.zip_with(left, right, lambda a, b: a.cast("double") * b))
 
 
+def cosine(left: Column | str, right: Column | str) -> Column:
+    """The cosine; null if either vector is zero."""
+    return F.try_divide(dot(left, right), F.sqrt(dot(left, left) * dot(right, right)))
+
+
 def distance(left: Column | str, right: Column | str) -> Column:
     """The Euclidean distance."""
     return F.sqrt(_total(F.zip_with(left, right, lambda a, b: (a.cast("double") - b) ** 2)))
@@ -21,5 +26,10 @@ def is_nonzero(vector: Column | str) -> Column:
     return F.exists(vector, lambda entry: entry != 0)
 
 
+def part_of(vector: Column | str, span: slice) -> Column:
+    """The entries in a span of positions, counted from 0."""
+    return F.slice(vector, span.start + 1, span.stop - span.start)
+
+
 def _total(terms: Column) -> Column:
     return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ludorank.operators.als.blocks import Side, block_ratings
 from ludorank.operators.als.tasks import Layout
-from ludorank.operators.model import ITEM, OPPOSITE, USER, FactorModel
+from ludorank.operators.model import ITEM, OPPOSITE, USER, FactorModel, ModelGrid
 from ludorank.operators.skew import lookup
 from ludorank.sources.folders import materialize
 
@@ -41,11 +41,20 @@ def train_als(
 
 
 def train_als_grid(
-    ratings: DataFrame, settings: Sequence[Setting], iterations: int = ITERATIONS, seed: int = SEED
-) -> list[FactorModel]:
-    """Fit one model per setting. They share every stage, and each equals its own `train_als`."""
-    items, users = block_ratings(ratings, Layout(settings, "float"), [ITEM, USER])
-    return _alternate(items, users, users.deliver_random(seed), iterations)
+    ratings: DataFrame,
+    settings: Sequence[Setting],
+    iterations: int = ITERATIONS,
+    seed: int = SEED,
+    core_share: float = 1.0,
+) -> ModelGrid:
+    """Fit one model per setting. They share every stage, and each equals its own `train_als`.
+
+    A fit that runs beside others can be laid out for just its `core_share` of the cluster.
+    """
+    layout = Layout(settings, "float")
+    items, users = block_ratings(ratings, layout, [ITEM, USER], core_share)
+    wide = _alternate(items, users, users.deliver_random(seed), iterations)
+    return ModelGrid(wide, [span for span, _ in layout.models])
 
 
 def continue_als(
@@ -62,7 +71,7 @@ def continue_als(
     """
     key, covered, layout = _covered_by(ratings, start, reg, precision)
     first, second = block_ratings(covered, layout, [OPPOSITE[key], key])
-    return _alternate(first, second, first.receive_table(start), iterations)[0]
+    return _alternate(first, second, first.receive_table(start), iterations)
 
 
 def fold_in(ratings: DataFrame, fixed: DataFrame, reg: float = REG) -> DataFrame:
@@ -73,10 +82,10 @@ def fold_in(ratings: DataFrame, fixed: DataFrame, reg: float = REG) -> DataFrame
     """
     key, covered, layout = _covered_by(ratings, fixed, reg, "double")
     (side,) = block_ratings(covered, layout, [OPPOSITE[key]])
-    return side.factor_tables(_run_steps([side], side.receive_table(fixed)))[0]
+    return side.factor_table(_run_steps([side], side.receive_table(fixed)))
 
 
-def _alternate(first: Side, second: Side, parcels: DataFrame, iterations: int) -> list[FactorModel]:
+def _alternate(first: Side, second: Side, parcels: DataFrame, iterations: int) -> FactorModel:
     """Solve `first`, then `second`, over and over, beginning with the `parcels` for `first`."""
     if iterations < 1:
         raise ValueError("Training needs at least one iteration")
@@ -86,10 +95,10 @@ def _alternate(first: Side, second: Side, parcels: DataFrame, iterations: int) -
         solved, steps = _run_steps(steps[:run], parcels), steps[run:]
         parcels = steps[0].receive(solved)
     tables = {
-        first.key: first.factor_tables(solved),
-        second.key: second.factor_tables(_run_steps(steps, parcels)),
+        first.key: first.factor_table(solved),
+        second.key: second.factor_table(_run_steps(steps, parcels)),
     }
-    return [FactorModel(users, items) for users, items in zip(tables[USER], tables[ITEM])]
+    return FactorModel(tables[USER], tables[ITEM])
 
 
 def _run_steps(sides: Sequence[Side], parcels: DataFrame) -> DataFrame:

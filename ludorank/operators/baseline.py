@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ludorank.operators.model import ITEM, OPPOSITE, USER, stack_sides
 from ludorank.operators.scoring import mean_rating
-from ludorank.operators.sizing import use_all_cores
 from ludorank.operators.skew import HotKeys
 from ludorank.sources.folders import materialize
 
@@ -24,9 +23,9 @@ def fit_biases(triples: DataFrame, iterations: int, damping: float) -> DataFrame
         raise ValueError("Fitting needs at least one iteration")
     global_mean = F.lit(mean_rating(triples)).cast("double")
     pairs = materialize(
-        use_all_cores(triples, USER, ITEM)
-        .groupBy(USER, ITEM)
-        .agg(F.count("*").alias("count"), F.sum(F.col("rating") - global_mean).alias("excess"))
+        triples.groupBy(USER, ITEM).agg(
+            F.count("*").alias("count"), F.sum(F.col("rating") - global_mean).alias("excess")
+        )
     )
     # Salting the pairs in the same way each time lets Spark shuffle them once and reuse that.
     hot = {key: HotKeys(pairs, [key]) for key in (USER, ITEM)}

@@ -19,7 +19,8 @@ MAX_ITERATIONS = 50
 
 def cluster_items(item_factors: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Each item's k-means cluster, named by its smallest item id, and the distance to its mean."""
-    assigned = _assign(item_factors.withColumn("point", array_to_vector("features")), clusters, seed)
+    points = item_factors.withColumn("point", array_to_vector("features"))
+    assigned = _assign(points, clusters, seed)
     one_row_per_cluster = materialize(
         assigned.groupBy("cluster").agg(
             F.min(ITEM).alias("cluster_id"),

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludorank.functions.vectors import part_of
 from ludorank.sources.folders import materialize
 
 USER, ITEM = "user_id", "item_id"
@@ -37,6 +39,22 @@ class FactorModel:
         return self.with_side(key, materialize(self.vectors(key).join(wanted, key, "left_semi")))
 
 
+@dataclass(frozen=True)
+class ModelGrid(Sequence):
+    """Models over the same users and items, whose vectors lie side by side in those of `wide`."""
+
+    wide: FactorModel
+    spans: Sequence[slice]
+
+    def __len__(self) -> int:
+        return len(self.spans)
+
+    def __getitem__(self, index: int) -> FactorModel:
+        own = part_of("features", self.spans[index])
+        sides = (self.wide.users, self.wide.items)
+        return FactorModel(*(side.withColumn("features", own) for side in sides))
+
+
 def stack_sides(users: DataFrame, items: DataFrame) -> DataFrame:
     """A per-user and a per-item table as one, keyed by `side` ('user' or 'item') and `id`."""
 

@@ -12,6 +12,14 @@ from ludorank.sources.folders import materialize
 
 Order = Sequence[Column | str]
 
+# Computed scores that agree to this many decimals are ties, whatever the order of summation was.
+TIE_DECIMALS = 9
+
+
+def highest_first(score: str) -> Column:
+    """A descending sort key on which rounding errors cannot break a tie."""
+    return F.round(score, TIE_DECIMALS).desc()
+
 
 def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> DataFrame:
     """Number rows from `after + 1` without gaps; `order` must tell all rows apart.

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ludorank.operators.extract import RATINGS, ParsedResponses
 from ludorank.operators.ordering import largest_id, last_per_key, number_rows, total_before
-from ludorank.operators.sizing import use_all_cores
 from ludorank.operators.skew import lookup
 from ludorank.operators.users import PARSED_ORDER, extended_dictionary, with_user_ids
 from ludorank.sources.folders import materialize
@@ -32,7 +31,7 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 
     Every column is aggregated by itself, so those that a caller does not use are never read.
     """
-    complete = use_all_cores(ratings.where(is_complete()), *PAIR)
+    complete = ratings.where(is_complete())
     values = [column for column in ratings.columns if column not in PAIR]
     return complete.groupBy(PAIR).agg(
         *(F.max_by(column, "rating_id").alias(column) for column in values),

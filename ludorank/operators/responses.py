@@ -167,8 +167,9 @@ def unanswered_ranges(raw: DataFrame) -> DataFrame:
     return (
         number_rows(missing, ["id"], "position", after=-1)
         .groupBy((F.col("id") - F.col("position")).alias("run"))
-        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("n_ids"))
+        .agg(F.min("id"), F.max("id"), F.count("*"))
         .drop("run")
+        .toDF("first_id", "last_id", "n_ids")
     )
 
 

@@ -9,12 +9,14 @@ from ludorank.operators.als import fold_in
 from ludorank.operators.events import latest_per_pair
 from ludorank.operators.model import ITEM, OPPOSITE, USER, FactorModel
 from ludorank.operators.ratings import PAIR
+from ludorank.operators.scoring import predict_ratings
 from ludorank.operators.skew import lookup
-from ludorank.operators.tuning import predict_with_each
 from ludorank.sources.folders import materialize
 
 
-def refresh_model(model: FactorModel, history: DataFrame, news: DataFrame, reg: float) -> FactorModel:
+def refresh_model(
+    model: FactorModel, history: DataFrame, news: DataFrame, reg: float
+) -> FactorModel:
     """Refit the users that occur in `news`, then its items, and keep all other vectors.
 
     Each is solved from all its events in `history`, the latest per pair, so the work follows the
@@ -43,17 +45,11 @@ def compare_models(
     A model that cannot score a pair is taken to predict `cold_guess`, so it gains nothing by
     knowing fewer users.
     """
-    squared_error = (F.col("rating") - F.coalesce("prediction", F.lit(cold_guess))) ** 2
-
-    def mse_of(grid_no: int) -> Column:
-        return F.avg(F.when(F.col("grid_no") == grid_no, squared_error))
-
-    return (
-        predict_with_each([serving, candidate], tests, PAIR)
-        .agg(
-            F.count_if(F.col("grid_no") == 1).alias("n_tests"),
-            mse_of(1).alias("serving_mse"),
-            mse_of(2).alias("candidate_mse"),
-        )
-        .first()
-    )
+
+    def mse_of(name: str) -> Column:
+        prediction = F.coalesce(name, F.lit(cold_guess))
+        return F.avg((F.col("rating") - prediction) ** 2).alias(f"{name}_mse")
+
+    scored = materialize(predict_ratings(serving, tests, PAIR, name="serving"))
+    scored = predict_ratings(candidate, scored, PAIR, name="candidate")
+    return scored.agg(F.count("*").alias("n_tests"), mse_of("serving"), mse_of("candidate")).first()

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludorank.functions.vectors import dot
-from ludorank.operators.model import ITEM, USER, FactorModel
+from ludorank.functions.vectors import dot, part_of
+from ludorank.operators.model import ITEM, USER, FactorModel, ModelGrid
 from ludorank.operators.sizing import use_all_cores
 from ludorank.operators.skew import lookup
 from ludorank.sources.folders import materialize
@@ -35,6 +35,16 @@ def predict_ratings(
     return scored.select(*kept, dot(*VECTOR_COLUMNS).alias(name))
 
 
+def predict_with_each(grid: ModelGrid, pairs: DataFrame, row_key: Sequence[str]) -> DataFrame:
+    """Every model's `prediction` for each pair, told apart by `grid_no` from 1, in one join."""
+    products = (dot(*(part_of(side, span) for side in VECTOR_COLUMNS)) for span in grid.spans)
+    return (
+        _with_vectors(grid.wide, pairs, row_key, "left")
+        .select(*pairs.columns, F.posexplode(F.array(*products)).alias("grid_no", "prediction"))
+        .withColumn("grid_no", F.col("grid_no") + 1)
+    )
+
+
 def predict_rating(model: FactorModel, user_id: int, item_id: int) -> float | None:
     """The prediction for one pair, read with filters that reach the factor scans."""
     user = model.users.where(F.col(USER) == user_id).select("features").first()
@@ -44,22 +54,8 @@ def predict_rating(model: FactorModel, user_id: int, item_id: int) -> float | No
     return sum(a * b for a, b in zip(user.features, item.features, strict=True))
 
 
-def _with_vectors(
-    model: FactorModel, pairs: DataFrame, row_key: Sequence[str], how: str
-) -> DataFrame:
-    """Join `user_vector` and `item_vector` to the pairs.
-
-    Users go first: they are the larger side, so a shuffle for them carries no vectors yet.
-    """
-    joined = use_all_cores(pairs, *row_key)
-    for key, column in zip((USER, ITEM), VECTOR_COLUMNS):
-        vectors = model.vectors(key).toDF(key, column)
-        joined = lookup(joined, vectors, [key], spread_by=row_key, how=how, keys_from=pairs)
-    return joined
-
-
 def answer_requests(model: FactorModel, requests: DataFrame) -> DataFrame:
-    """Add the `prediction` for requests with resolved user ids, and an `outcome` that says why not."""
+    """Add a `prediction` to resolved requests, and an `outcome` that explains a missing one."""
     outcome = (
         F.when(F.col(USER).isNull(), "unknown_name")
         .when(F.col("user_vector").isNull(), "cold_user")
@@ -100,3 +96,17 @@ def resolve_requests(requests: DataFrame, dictionary: DataFrame) -> DataFrame:
 def mean_rating(ratings: DataFrame) -> float | None:
     """The mean of all ratings; None if there are none."""
     return ratings.agg(F.avg("rating")).first()[0]
+
+
+def _with_vectors(
+    model: FactorModel, pairs: DataFrame, row_key: Sequence[str], how: str
+) -> DataFrame:
+    """Join `user_vector` and `item_vector` to the pairs.
+
+    Users go first: they are the larger side, so a shuffle for them carries no vectors yet.
+    """
+    joined = use_all_cores(pairs, *row_key)
+    for key, column in zip((USER, ITEM), VECTOR_COLUMNS):
+        vectors = model.vectors(key).toDF(key, column)
+        joined = lookup(joined, vectors, [key], spread_by=row_key, how=how, keys_from=pairs)
+    return joined

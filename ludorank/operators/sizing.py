@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-SMALL_SCAN_BYTES_PER_CORE = 16 << 20
+SMALL_SCAN_BYTES = 64 << 20
 
 
 def cores(spark: SparkSession) -> int:
@@ -28,13 +28,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:
+def use_all_cores(rows: DataFrame, *row_key: str) -> DataFrame:
     """Repartition a scan of a few small files ahead of costly per-row work.
 
     A larger scan has enough splits of its own and is returned unchanged.
     """
     tasks = cores(rows.sparkSession)
-    small = estimated_bytes(rows) < tasks * SMALL_SCAN_BYTES_PER_CORE
+    small = estimated_bytes(rows) < SMALL_SCAN_BYTES
     if small and 0 < len(rows.inputFiles()) <= tasks // 2:
-        return rows.repartition(tasks, *key)
+        return rows.repartition(tasks, *row_key)
     return rows

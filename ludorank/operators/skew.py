@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludorank.operators.sizing import fits_broadcast, shuffle_width
+from ludorank.sources.folders import materialize
 
 MIN_HOT_ROWS = 1_000
+ROW_KEY = "_row"
 
 
 class HotKeys:
@@ -46,6 +48,11 @@ class HotKeys:
         drawn = F.pmod(F.xxhash64(*spread_by), F.col("_slices")).cast("int")
         return self._with_slice_count(rows).withColumn(name, drawn).drop("_slices")
 
+    def copy_to_slices(self, rows: DataFrame, name: str) -> DataFrame:
+        """One copy of each row for every slice of its key; other keys get the slice 0."""
+        every_slice = F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))
+        return self._with_slice_count(rows).withColumn(name, every_slice).drop("_slices")
+
     def join(
         self, facts: DataFrame, dimension: DataFrame, spread_by: Sequence[str], how: str = "inner"
     ) -> DataFrame:
@@ -53,9 +60,8 @@ class HotKeys:
         if not self:
             return facts.join(dimension, self.keys, how)
         sliced = self.slice(facts, spread_by, "_slice").fillna({"_slice": 0})
-        every_slice = F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1)
-        copies = self._with_slice_count(dimension).withColumn("_slice", F.explode(every_slice))
-        return sliced.join(copies, [*self.keys, "_slice"], how).drop("_slice", "_slices")
+        copies = self.copy_to_slices(dimension, "_slice")
+        return sliced.join(copies, [*self.keys, "_slice"], how).drop("_slice")
 
     def _with_slice_count(self, rows: DataFrame) -> DataFrame:
         same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
@@ -88,3 +94,20 @@ def lookup(
         needed = dimension.join(F.broadcast(used_keys.distinct()), keys, "left_semi")
         return facts.join(needed, keys, how)
     return HotKeys(used_keys, keys).join(facts, dimension, spread_by, how)
+
+
+def lookup_many(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]
+) -> DataFrame:
+    """An inner `lookup` in a `table` that may have hot keys of its own."""
+    hot = None if fits_broadcast(table) else HotKeys(table, keys)
+    if not hot:
+        return lookup(facts, table, keys, spread_by=spread_by)
+    parts = hot.slice(with_row_key(table), [ROW_KEY], "_part").fillna({"_part": 0}).drop(ROW_KEY)
+    copies = hot.copy_to_slices(facts, "_part")
+    return lookup(copies, parts, [*keys, "_part"], spread_by=spread_by).drop("_part")
+
+
+def with_row_key(rows: DataFrame) -> DataFrame:
+    """Add a `ROW_KEY` that tells even whole copies apart, stored so that a retry sees the same."""
+    return materialize(rows.withColumn(ROW_KEY, F.monotonically_increasing_id()))

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from ludorank.operators.catalog import board_games
 from ludorank.operators.model import ITEM, USER
-from ludorank.operators.ordering import top_per_group, total_before
+from ludorank.operators.ordering import highest_first, top_per_group, total_before
 from ludorank.operators.ratings import current_ratings, rating_triples
 from ludorank.operators.skew import lookup
 from ludorank.sources.folders import materialize
 
 FOUR_DIGITS = r"\A[0-9]{4}\z"
-TIE_DECIMALS = 9
 
 # 2 ** 14 registers give a standard error of 0.8%, and small sets are counted all but exactly.
 SKETCH_BITS = 14
@@ -31,9 +30,8 @@ def summarize_items(ratings: DataFrame) -> DataFrame:
         .groupBy(ITEM, F.col("rating").cast("double").alias("rating"))
         .agg(F.count("*").alias("count"), F.count_if("comment").alias("comments"))
     )
-    bars = total_before(histogram, ["rating"], "count", "below", within=[ITEM])
+    bars = materialize(total_before(histogram, ["rating"], "count", "below", within=[ITEM]))
     rating, count, below = F.col("rating"), F.col("count"), F.col("below")
-    bars = materialize(bars)
     totals = bars.groupBy(ITEM).agg(
         F.sum(count).alias("n_raters"), (F.sum(rating * count) / F.sum(count)).alias("mean_rating")
     )
@@ -83,7 +81,7 @@ def best_games_by_year(ratings: DataFrame, catalog: DataFrame, n: int, above: in
         .groupBy("year_published", ITEM)
         .agg(F.min("item_name").alias("item_name"))
     )
-    order = [F.round("mean_rating", TIE_DECIMALS).desc(), ITEM]
+    order = [highest_first("mean_rating"), ITEM]
     chart = top_per_group(entrants.join(rated, ITEM), ["year_published"], order, n)
     return chart.select("year_published", "rank", ITEM, "item_name", "n_raters", "mean_rating")
 

@@ -18,6 +18,7 @@ from ludorank.plans.crawl import (
 from ludorank.plans.database import (
     database_append_responses,
     database_replace_catalog,
+    database_replace_ratings,
     database_scan_ratings,
 )
 from ludorank.plans.end_to_end import raw_to_recommendations
@@ -55,6 +56,8 @@ from ludorank.plans.recommendations import (
     approx_recommendations,
     approx_similar_users,
     cluster_items_by_factors,
+    explain_recommendations,
+    item_exposure,
     ranking_quality,
     recommend_for_all_users,
     recommend_named_items,
@@ -116,6 +119,7 @@ __all__ = [
     "database_scan_ratings",
     "database_append_responses",
     "database_replace_catalog",
+    "database_replace_ratings",
     "export_rate_events",
     "import_rate_events",
     "read_rating_lines",
@@ -152,6 +156,8 @@ __all__ = [
     "recommend_named_items",
     "recommend_for_all_users",
     "recommend_unrated_items",
+    "explain_recommendations",
+    "item_exposure",
     "top_users_per_item",
     "approx_recommendations",
     "ranking_quality",

@@ -66,6 +66,8 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.estimate_raters(stored.union(posted_ratings(spark, data_dir).select(PAIR)))
 
 
-def approx_most_rated_items(spark: SparkSession, data_dir: str, *, share: float = 0.002) -> DataFrame:
+def approx_most_rated_items(
+    spark: SparkSession, data_dir: str, *, share: float = 0.002
+) -> DataFrame:
     """Spot the items that hold so large a `share` of the ratings that they dominate the work."""
     return summaries.dominant_items(read_table(spark, data_dir, "item_ratings"), share)

@@ -86,7 +86,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     its true size.
     """
     path = scratch_folder(rows.sparkSession).path
-    rows.write.parquet(path)
+    # Scratch tables are mostly ids and vectors, on which dictionary encoding only wastes time.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from ludorank.sources.folders import Folder
 
 MARKERS = "_published"
+COMPANIONS = "_companions"
 FULL, ADDED = "full", "added"
 
 
@@ -102,9 +103,10 @@ class Table(VersionedFolder):
         """The stored rows, or `initial` while the table has never been written."""
         return self.read().select(initial.columns) if self.exists() else initial
 
-    def companion(self, name: str) -> DataFrame:
-        """A table that was published together with this one by `replace`."""
-        return self.folder.spark.read.parquet(f"{self.paths()[0]}/_companions/{name}")
+    def companion(self, name: str) -> DataFrame | None:
+        """A table that `replace` published together with this one, if there is one of that name."""
+        folder = Folder(self.folder.spark, self.paths()[0]) / f"{COMPANIONS}/{name}"
+        return folder.spark.read.parquet(folder.path) if folder.exists() else None
 
     def seed(self, initial: DataFrame) -> Table:
         """Create the table from `initial` unless it exists."""
@@ -125,7 +127,7 @@ class Table(VersionedFolder):
             with self.publish(kind, label) as version:
                 rows.write.parquet(version.path)
                 for name, companion in companions.items():
-                    companion.write.parquet(f"{version.path}/_companions/{name}")
+                    companion.write.parquet(f"{version.path}/{COMPANIONS}/{name}")
         self._schema = rows.schema
         return self
 

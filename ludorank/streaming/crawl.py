@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ludorank.operators.catalog import CATALOG_COLUMNS, newest_items
 from ludorank.operators.extract import CATALOG, RATINGS, ParsedResponses
-from ludorank.operators.ordering import last_per_key
+from ludorank.operators.ordering import largest_id, last_per_key
 from ludorank.operators.responses import hourly_health, outcomes_as_responses
 from ludorank.operators.users import PARSED_ORDER, assign_user_ids, with_user_ids
 from ludorank.plans.load import quarantine_of
@@ -44,7 +43,7 @@ def stream_crawl_health(
 def stream_upsert_catalog(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep `live_catalog` at one row per item, from the newest response in whatever order they land."""
+    """Keep `live_catalog` at each item's row from the newest response, however late they land."""
     out = output_folder(spark, out_dir)
     stream = Stream(out, "upsert_catalog")
     catalog = UpsertTable(out / "live_catalog", newest_items)
@@ -74,8 +73,8 @@ def stream_load_ratings(
         parsed = ParsedResponses(responses, RATINGS)
         quarantine_of(RATINGS, out).append(parsed.rejects(), label)
         known = dictionary.read() if dictionary.exists() else None
-        newcomers = assign_user_ids(parsed.ratings(), known, after=known.count() if known else 0)
-        dictionary.append(newcomers, label)
+        last_id = 0 if known is None else largest_id(known, "user_id")
+        dictionary.append(assign_user_ids(parsed.ratings(), known, last_id), label)
         ratings.append(with_user_ids(parsed.ratings(), dictionary.read(), PARSED_ORDER), label)
 
     stream.for_each_batch(stream.read(data_dir, "raw_responses", batches), apply)

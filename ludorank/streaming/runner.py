@@ -40,12 +40,13 @@ class Stream:
         source = Folder(self._spark, data_dir) / f"{table}.parquet"
         if not source.exists():
             source = self._snapshot(read_table(self._spark, data_dir, table), batches)
-        per_batch = min(math.ceil(len(_data_files(source)) / batches), MAX_FILES_PER_BATCH)
+        n_files = len(self._spark.read.schema(SCHEMAS[table]).parquet(source.path).inputFiles())
+        per_batch = min(math.ceil(n_files / batches), MAX_FILES_PER_BATCH)
         reader = self._spark.readStream.schema(SCHEMAS[table])
         return reader.option("maxFilesPerTrigger", max(per_batch, 1)).parquet(source.path)
 
     def append_files(self, rows: DataFrame, folder: Folder, file_format: str) -> None:
-        """Append `rows` to a folder through Spark's file sink, which shows each file exactly once."""
+        """Append `rows` to a folder through Spark's file sink, which is exactly-once."""
         self._run(rows.writeStream.format(file_format).option("path", folder.path))
 
     def for_each_batch(
@@ -85,19 +86,22 @@ class Stream:
     def _snapshot(self, rows: DataFrame, batches: int) -> Folder:
         snapshots = VersionedFolder(self._work / "snapshot")
         if not snapshots.exists():
-            per_batch = estimated_bytes(rows) // (batches * REPLAY_FILE_BYTES) + 1
-            n_files = batches * min(per_batch, cores(self._spark))
-            key = F.col(rows.columns[0])
-            low, high = (bound or 0 for bound in rows.agg(F.min(key), F.max(key)).first())
-            file_no = F.floor((key.cast("decimal(20)") - low) * n_files / float(high - low + 1))
-            in_order = rows.repartitionById(n_files, F.least(file_no, F.lit(n_files - 1)).cast("int"))
             with snapshots.publish() as version:
-                in_order.write.parquet(version.path)
+                _in_arrival_order(rows, batches).write.parquet(version.path)
                 # The file source takes files by their modification time.
-                for seconds, name in enumerate(_data_files(version), int(time.time()) - n_files):
+                names = version.names()
+                for seconds, name in enumerate(names, int(time.time()) - len(names)):
                     version.set_modified(name, 1000 * seconds)
         return Folder(self._spark, snapshots.paths()[0])
 
 
-def _data_files(folder: Folder) -> list[str]:
-    return [name for name in folder.names() if not name.startswith(("_", "."))]
+def _in_arrival_order(rows: DataFrame, batches: int) -> DataFrame:
+    """Partition by `batches` equal ranges of the first column, each hashed over several files."""
+    wanted = estimated_bytes(rows) // (batches * REPLAY_FILE_BYTES) + 1
+    files = min(wanted, cores(rows.sparkSession))
+    key = F.col(rows.columns[0])
+    low, high = (bound or 0 for bound in rows.agg(F.min(key), F.max(key)).first())
+    progress = (key.cast("decimal(20)") - low) / float(high - low + 1)
+    batch = F.least(F.floor(progress * batches), F.lit(batches - 1))
+    file_no = batch * files + F.pmod(F.xxhash64(key), F.lit(files))
+    return rows.repartitionById(batches * files, file_no.cast("int"))

@@ -1,6 +1,7 @@
 """Input tables built by the tests. All names, payloads and corrupted texts here are made up."""
 
 import json
+import math
 import random
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -77,7 +78,7 @@ def event(user, item_id, rating, **changes):
 
 
 def awkward_tables():
-    """Small tables with nulls, repeats, 64-bit ids, broken texts, and keys with a third of the rows."""
+    """Small tables with nulls, repeats, 64-bit ids, broken texts and hot keys."""
     draw = random.Random(5)
     return {
         "raw_responses": _raw_responses(draw),
@@ -102,7 +103,8 @@ def _skewed(draw, values):
 def _crawled_document(draw):
     def comments():
         names = [*NAMES, "newcomer", "Newcomer"]
-        return (comment(_skewed(draw, names), draw.randint(1, 10)) for _ in range(draw.randint(0, 9)))
+        for _ in range(draw.randint(0, 9)):
+            yield comment(_skewed(draw, names), draw.randint(1, 10))
 
     ids = [_skewed(draw, ITEM_IDS) for _ in range(draw.randint(1, 3))]
     items = (item(item_id, *comments(), total=draw.choice([3, 100, 101, 450])) for item_id in ids)
@@ -134,8 +136,9 @@ def _odd_bodies():
         document(good, "<Item type='boardgame' id='x'/>", f"<nested>{good}</nested>"),
         document(item(8, inner="<Name value='wrong case'/>")),
         document(item(8, inner="<name/><name value='second'/>")),
-        document(item(9, inner="<name value=' a &amp;amp; b '/><image> x</image><image/><image>y</image>")),
-        document(item(9, inner="<name value='n'/><thumbnail><![CDATA[<t>]]></thumbnail><yearpublished/>")),
+        document(item(9, inner="<name value=' a &amp;amp; b '/><yearpublished/>")),
+        document(item(9, inner="<name/><image> x</image><image/><image>y</image>")),
+        document(item(9, inner="<name/><thumbnail><![CDATA[<t>]]></thumbnail>")),
         document("<item id='10'><name value='untyped'/><yearpublished value=' 99'/></item>"),
         document("<item type='thing'/>", item("x", kind="videogamehardware"), good),
         document(item(11, comment("amy", "N/A"), kind="expansion"), item(12, kind="BoardGame")),
@@ -153,7 +156,8 @@ def _odd_bodies():
 
 def _raw_responses(draw):
     rows = [(url([300 + at]), "200", body) for at, body in enumerate(_odd_bodies())]
-    rows += [(address, "200", body) for address, body in (_crawled_document(draw) for _ in range(30))]
+    crawled = (_crawled_document(draw) for _ in range(30))
+    rows += [(address, "200", body) for address, body in crawled]
     first_run = url(range(1, 101))
     rows += [(first_run, draw.choice(["503", "Timeout: 200", "200 "]), None) for _ in range(45)]
     rows += [
@@ -174,7 +178,8 @@ def _fetch_outcomes(draw):
     rows = []
     for fetch_id in range(WIDE, WIDE + 80, 2):
         address, body = _crawled_document(draw)
-        code, error = draw.choice([200, 200, 200, 503, None]), draw.choice([None] * 4 + ["", "reset"])
+        code = draw.choice([200, 200, 200, 503, None])
+        error = draw.choice([None] * 4 + ["", "reset"])
         finished = START + timedelta(minutes=draw.choice([0, 59, 60, 125, 3000, -9000]))
         rows.append((fetch_id, address, code, error, draw.choice([body] * 4 + [None]), finished))
     return [*rows, *[rows[3]] * 20]
@@ -206,7 +211,8 @@ def _item_ratings(draw):
         values = NAMES[user], user_id, _skewed(draw, ITEM_IDS), rating, text
         rows.append(tuple(map(or_null, values)))
     rows += [("loner", 9001, 9001, 5, "y" * 40_000), ("zero", 9002, 9002, 0, "")]
-    rows += [(f"link{step}", 8000 + step, 8020 - step + end, 6, "") for step in range(9) for end in (0, 1)]
+    for step in range(9):
+        rows += [(f"link{step}", 8000 + step, 8020 - step + end, 6, "") for end in (0, 1)]
     numbered = [(at * at - 50, *row) for at, row in enumerate(rows)]
     numbered.append((WIDE, None, WIDE + (1 << 33), None, None, None))
     draw.shuffle(numbered)
@@ -219,19 +225,21 @@ def _rating_lines(draw):
         for _ in range(150)
     ]
     odd = [None, "", "user,item,rate", "1,2", "1,2,", "1,2,3,", "1;2;3", '"1","2","3"', "1, 2,3"]
-    odd += ["007,+8, 7.5 ", "1,2,1e1", "1,2,NaN", "1,2,1e999", f"{1 << 63},2,3", "1.0,2,3", "1,2,\u00e9"]
+    odd += ["007,+8, 7.5 ", "1,2,1e1", "1,2,NaN", "1,2,1e999"]
+    odd += [f"{1 << 63},2,3", "1.0,2,3", "1,2,\u00e9"]
     return good + odd
 
 
 def _rate_event_log(draw):
     good = event(1, 2, 9)
+    users, items = [*USER_IDS, 777], [*ITEM_IDS, 777]
     payloads = [
-        event(_skewed(draw, [*USER_IDS, 777]), _skewed(draw, [*ITEM_IDS, 777]), draw.randint(4, 22) / 2)
+        event(_skewed(draw, users), _skewed(draw, items), draw.randint(4, 22) / 2)
         for _ in range(500)
     ]
     payloads += [None, "", "[]", "null", "7", f"[{good}]", good[:-1], good + "]", f"{good},{good}"]
     payloads += [good + " tail", good.replace('"', "'"), good.replace("entityId", "entityid")]
-    payloads += [event(1, 2, rating) for rating in (None, "7", "NaN", True, [7], float("nan"), 7.3, 8)]
+    payloads += [event(1, 2, rating) for rating in (None, "7", "NaN", True, [7], math.nan, 7.3, 8)]
     payloads += [event(bad_id, 2, 9) for bad_id in ("guest", " 1", "1.0", "", 1 << 63, "+01")]
     payloads += [
         event(1, 2, 9, entityId=1),

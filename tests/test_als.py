@@ -36,7 +36,8 @@ def lopsided(spark):
 def test_stacked_regressions_equal_separate_ones(lengths, rank):
     draw = np.random.default_rng(rank)
     fixed, size = draw.normal(size=(9, rank)), sum(lengths)
-    partners, counts, means = draw.integers(0, 9, size), draw.integers(1, 4, size), draw.random(size)
+    partners = draw.integers(0, 9, size)
+    counts, means = draw.integers(1, 4, size), draw.random(size)
     owners = np.repeat(np.arange(len(lengths)), lengths)
     ratings = [
         {"user_id": owners[at], "item_id": partners[at], "rating": means[at]}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludorank.operators.ordering import last_per_key, number_rows, top_per_group, total_before
-from ludorank.operators.skew import lookup
+from ludorank.operators.skew import lookup, lookup_many
 from ludorank.sources.tables import small_table
 from tests.compare import assert_same_rows, physical_plan, rows_of
 from tests.conftest import settings_of
@@ -40,7 +40,8 @@ def test_running_total_crosses_ranges_within_a_hot_group(facts):
     totals = total_before(facts.where("key < 2"), ["id"], "id", "before", within=["key"])
     for key in (0, 1):
         rows = rows_of(totals.where(F.col("key") == key).orderBy("id"))
-        assert [row["before"] + row["id"] for row in rows] == list(accumulate(r["id"] for r in rows))
+        expected = accumulate(row["id"] for row in rows)
+        assert [row["before"] + row["id"] for row in rows] == list(expected)
     assert "SinglePartition" not in physical_plan(totals)
 
 
@@ -49,7 +50,8 @@ def test_top_rows_are_cut_before_the_shuffle(facts):
 
 
 def test_last_row_is_kept_whole_even_if_it_holds_nulls(spark):
-    rows = small_table(spark, [(1, None, "a"), (1, 2, None), (1, 1, "b")], "k int, at int, v string")
+    versions = [(1, None, "a"), (1, 2, None), (1, 1, "b")]
+    rows = small_table(spark, versions, "k int, at int, v string")
     assert rows_of(last_per_key(rows, ["k"], ["at"])) == [{"k": 1, "at": 2, "v": None}]
 
 
@@ -68,6 +70,13 @@ def test_no_task_gets_a_whole_hot_key(spark, facts, dimension, as_if_large):
     assert max(task[1] for task in tasks) < facts.count() / 8
 
 
+def test_key_that_is_hot_on_both_sides_is_shared_out(spark, facts, as_if_large):
+    copies = spark.range(30).select(F.greatest(F.col("id") - 20, F.lit(0)).alias("key"))
+    joined = lookup_many(facts.where("id < 12"), copies, ["key"], spread_by=["id"])
+    assert_same_rows(joined, rows_of(facts.where("id < 12").join(copies, "key")))
+    assert joined.where("key = 0").select(F.spark_partition_id()).distinct().count() > 2
+
+
 @pytest.mark.parametrize(("threshold", "broadcast"), [("10m", True), ("1k", False)])
 def test_dimension_is_broadcast_only_within_the_threshold(
     spark, facts, dimension, threshold, broadcast

@@ -109,7 +109,8 @@ def test_model_without_a_side_is_refused(spark, out):
 
 def test_sequence_file_keeps_small_and_large_numbers_in_64_bits(spark, out):
     pairs = [(1, 1), (-5, 1 << 62), (1 << 40, 0)]
-    path = files.write_sequence_file(small_table(spark, pairs, "a bigint, b bigint").coalesce(1), out)
+    one_file = small_table(spark, pairs, "a bigint, b bigint").coalesce(1)
+    path = files.write_sequence_file(one_file, out)
     assert sorted(map(tuple, files.read_sequence_file(spark, path).collect())) == sorted(pairs)
     assert (Path(path) / "part-00000").read_bytes().count(b"io.LongWritable") == 2
 

@@ -147,7 +147,8 @@ def test_retraining_keeps_the_model_when_new_events_mislead(spark, tmp_path, out
         user_factors=[(1, [8.0])],
         item_factors=[(pair.item_id, [1.0]) for pair in pairs],
         rate_event_log=[
-            (pair.item_id, START, event(1, pair.item_id, 8 if pair.held_out else 1)) for pair in pairs
+            (pair.item_id, START, event(1, pair.item_id, 8 if pair.held_out else 1))
+            for pair in pairs
         ],
     )
     (decision,) = streaming.stream_retrain_model(spark, data, out.path, batches=1).collect()

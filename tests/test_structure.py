@@ -24,8 +24,12 @@ def plain_components(ratings):
     rows = []
     for component in {id(nodes): nodes for nodes in members.values()}.values():
         items = [id_ for side, id_ in component if side == "item"]
-        sizes = {"n_users": len(component) - len(items), "n_items": len(items)}
-        rows += [{"side": side, "id": id_, "component_id": min(items)} | sizes for side, id_ in component]
+        shared = {
+            "component_id": min(items),
+            "n_users": len(component) - len(items),
+            "n_items": len(items),
+        }
+        rows += [{"side": side, "id": id_} | shared for side, id_ in component]
     return rows
 
 
