@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
@@ -62,6 +63,13 @@ def positions_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
+def best_per_group(groups: np.ndarray, merit: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The positions of each group's best `k` entries, in order; smaller ids win ties."""
+    keys = pa.record_batch({"group": groups, "demerit": -merit, "id": ids})
+    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]).to_numpy()
+    return order[positions_within(run_lengths(groups[order])[1]) < k].astype(np.int64)
+
+
 def row_chunks(n_rows: int, width: int) -> Iterator[slice]:
     """Ranges of rows, short enough that a table with `width` columns for one stays small."""
     height = max(ENTRIES_PER_CHUNK // width, 1)

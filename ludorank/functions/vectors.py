@@ -1,4 +1,4 @@
-"""Arithmetic on factor vectors, always in double precision."""
+"""Arithmetic on the factor vectors in named columns, always in double precision."""
 
 from __future__ import annotations
 
@@ -6,30 +6,46 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product; null if either vector is null."""
-    return _total(F.zip_with(left, right, lambda a, b: a.cast("double") * b))
+def dot(left: str, right: str, entries: range) -> Column:
+    """The dot product over the positions `entries`; null if either vector is null.
 
+    The terms are written out, because Spark compiles those but interprets array lambdas, which is
+    several times slower. The lambda form serves shorter vectors. Its presence also makes Spark
+    split the sum into small methods, instead of fusing it into one too large for the JIT compiler.
+    """
+    terms = [f"double(get({left}, {at})) * double(get({right}, {at}))" for at in entries]
+    products = F.zip_with(
+        part_of(left, entries), part_of(right, entries), lambda a, b: a.cast("double") * b
+    )
+    long_enough = F.array_size(left) >= max(entries.stop, 1)
+    return F.when(long_enough, F.expr(_balanced_sum(terms or ["0d"]))).otherwise(_total(products))
 
-def cosine(left: Column | str, right: Column | str) -> Column:
+
+def cosine(left: str, right: str, entries: range) -> Column:
     """The cosine; null if either vector is zero."""
-    return F.try_divide(dot(left, right), F.sqrt(dot(left, left) * dot(right, right)))
+    squares = dot(left, left, entries) * dot(right, right, entries)
+    return F.try_divide(dot(left, right, entries), F.sqrt(squares))
 
 
-def distance(left: Column | str, right: Column | str) -> Column:
+def distance(left: str, right: str) -> Column:
     """The Euclidean distance."""
     return F.sqrt(_total(F.zip_with(left, right, lambda a, b: (a.cast("double") - b) ** 2)))
 
 
-def is_nonzero(vector: Column | str) -> Column:
+def is_nonzero(vector: str) -> Column:
     """Whether any entry differs from zero."""
     return F.exists(vector, lambda entry: entry != 0)
 
 
-def part_of(vector: Column | str, span: slice) -> Column:
-    """The entries in a span of positions, counted from 0."""
-    return F.slice(vector, span.start + 1, span.stop - span.start)
+def part_of(vector: str, entries: range) -> Column:
+    """The entries at consecutive positions, counted from 0."""
+    return F.slice(vector, entries.start + 1, len(entries))
 
 
 def _total(terms: Column) -> Column:
     return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+
+def _balanced_sum(terms: list[str]) -> str:
+    half = len(terms) // 2
+    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})" if half else terms[0]

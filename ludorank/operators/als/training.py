@@ -6,11 +6,10 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ludorank.operators.als.blocks import Side, block_ratings
 from ludorank.operators.als.tasks import Layout
-from ludorank.operators.model import ITEM, OPPOSITE, USER, FactorModel, ModelGrid
+from ludorank.operators.model import ITEM, OPPOSITE, USER, FactorModel, ModelGrid, vector_length
 from ludorank.operators.skew import lookup
 from ludorank.sources.folders import materialize
 
@@ -54,7 +53,7 @@ def train_als_grid(
     layout = Layout(settings, "float")
     items, users = block_ratings(ratings, layout, [ITEM, USER], core_share)
     wide = _alternate(items, users, users.deliver_random(seed), iterations)
-    return ModelGrid(wide, [span for span, _ in layout.models])
+    return ModelGrid(wide, layout.spans)
 
 
 def continue_als(
@@ -98,7 +97,7 @@ def _alternate(first: Side, second: Side, parcels: DataFrame, iterations: int) -
         first.key: first.factor_table(solved),
         second.key: second.factor_table(_run_steps(steps, parcels)),
     }
-    return FactorModel(tables[USER], tables[ITEM])
+    return FactorModel(tables[USER], tables[ITEM], first.layout.width)
 
 
 def _run_steps(sides: Sequence[Side], parcels: DataFrame) -> DataFrame:
@@ -112,8 +111,7 @@ def _covered_by(
     ratings: DataFrame, vectors: DataFrame, reg: float, precision: str
 ) -> tuple[str, DataFrame, Layout]:
     key = USER if USER in vectors.columns else ITEM
-    found = vectors.select(F.size("features")).first()
-    layout = Layout([Setting(found[0] if found else RANK, reg)], precision)
+    layout = Layout([Setting(vector_length(vectors) or RANK, reg)], precision)
     covered = lookup(
         ratings, vectors.select(key), [key], spread_by=ratings.columns, how="left_semi"
     )

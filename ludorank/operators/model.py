@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +19,17 @@ OPPOSITE = {USER: ITEM, ITEM: USER}
 class FactorModel:
     """`users` has the columns `user_id` and `features`, `items` has `item_id` and `features`.
 
-    A freshly trained model also has `n_ratings` on both sides.
+    All vectors have `rank` entries. A freshly trained model also has `n_ratings` on both sides.
     """
 
     users: DataFrame
     items: DataFrame
+    rank: int
+
+    @classmethod
+    def from_tables(cls, users: DataFrame, items: DataFrame) -> FactorModel:
+        """The model made of two factor tables, with the rank that its vectors show."""
+        return cls(users, items, vector_length(items) or vector_length(users))
 
     def vectors(self, key: str) -> DataFrame:
         """The id column `key` and its `features`."""
@@ -31,7 +37,7 @@ class FactorModel:
 
     def with_side(self, key: str, factors: DataFrame) -> FactorModel:
         """The model with other vectors for the side of `key`."""
-        return FactorModel(factors, self.items) if key == USER else FactorModel(self.users, factors)
+        return replace(self, users=factors) if key == USER else replace(self, items=factors)
 
     def restricted(self, key: str, rows: DataFrame) -> FactorModel:
         """The model with only those ids of the side of `key` that occur in `rows`."""
@@ -41,18 +47,25 @@ class FactorModel:
 
 @dataclass(frozen=True)
 class ModelGrid(Sequence):
-    """Models over the same users and items, whose vectors lie side by side in those of `wide`."""
+    """Models over the same users and items, whose vectors are `spans` of those in `wide`."""
 
     wide: FactorModel
-    spans: Sequence[slice]
+    spans: Sequence[range]
 
     def __len__(self) -> int:
         return len(self.spans)
 
     def __getitem__(self, index: int) -> FactorModel:
-        own = part_of("features", self.spans[index])
-        sides = (self.wide.users, self.wide.items)
-        return FactorModel(*(side.withColumn("features", own) for side in sides))
+        span = self.spans[index]
+        own = {"features": part_of("features", span)}
+        users, items = self.wide.users.withColumns(own), self.wide.items.withColumns(own)
+        return FactorModel(users, items, len(span))
+
+
+def vector_length(factors: DataFrame) -> int:
+    """The length of the vectors in a factor table; 0 if it is empty."""
+    found = factors.select(F.size("features")).first()
+    return found[0] if found else 0
 
 
 def stack_sides(users: DataFrame, items: DataFrame) -> DataFrame:

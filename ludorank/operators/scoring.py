@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludorank.functions.vectors import dot, part_of
+from ludorank.functions.vectors import dot
 from ludorank.operators.model import ITEM, USER, FactorModel, ModelGrid
 from ludorank.operators.sizing import use_all_cores
 from ludorank.operators.skew import lookup
@@ -32,12 +32,12 @@ def predict_ratings(
     """
     scored = _with_vectors(model, pairs, row_key, "inner" if drop_cold else "left")
     kept = [*pairs.columns, *(VECTOR_COLUMNS if keep_vectors else ())]
-    return scored.select(*kept, dot(*VECTOR_COLUMNS).alias(name))
+    return scored.select(*kept, dot(*VECTOR_COLUMNS, range(model.rank)).alias(name))
 
 
 def predict_with_each(grid: ModelGrid, pairs: DataFrame, row_key: Sequence[str]) -> DataFrame:
     """Every model's `prediction` for each pair, told apart by `grid_no` from 1, in one join."""
-    products = (dot(*(part_of(side, span) for side in VECTOR_COLUMNS)) for span in grid.spans)
+    products = (dot(*VECTOR_COLUMNS, span) for span in grid.spans)
     return (
         _with_vectors(grid.wide, pairs, row_key, "left")
         .select(*pairs.columns, F.posexplode(F.array(*products)).alias("grid_no", "prediction"))
@@ -65,7 +65,7 @@ def answer_requests(model: FactorModel, requests: DataFrame) -> DataFrame:
     return _with_vectors(model, requests, ["request_id"], "left").select(
         *requests.columns,
         outcome.alias("outcome"),
-        dot(*VECTOR_COLUMNS).alias("prediction"),
+        dot(*VECTOR_COLUMNS, range(model.rank)).alias("prediction"),
     )
 
 

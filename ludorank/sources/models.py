@@ -24,16 +24,15 @@ class InvalidModelError(ValueError):
 
 @dataclass(frozen=True)
 class SavedModel(FactorModel):
-    """A model as loaded. `rank` is measured on the vectors, and None if there are none."""
+    """A model as loaded, with what was recorded of its `training` and any user `dictionary`."""
 
-    rank: int | None
     training: dict[str, Any]
     dictionary: DataFrame | None
 
 
 def read_model(spark: SparkSession, data_dir: str) -> FactorModel:
     """The model in service: the two factor tables of a data folder."""
-    return FactorModel(*(read_table(spark, data_dir, name) for name in FACTOR_TABLES))
+    return FactorModel.from_tables(*(read_table(spark, data_dir, name) for name in FACTOR_TABLES))
 
 
 def save_model(
@@ -54,31 +53,31 @@ def save_model(
             stored.write.parquet(f"{version.path}/{name}")
         if dictionary is not None:
             dictionary.write.parquet(f"{version.path}/{DICTIONARY}")
-        version.write_note(DESCRIPTION, json.dumps(training))
+        version.write_note(DESCRIPTION, json.dumps({"rank": model.rank} | training))
 
 
 def load_model(folder: Folder) -> SavedModel:
-    """The model last saved in `folder`, from its files alone."""
-    return load_model_version(Folder(folder.spark, VersionedFolder(folder).paths()[0]))
+    """The model last saved in `folder`, from its files alone.
 
-
-def load_model_version(version: Folder) -> SavedModel:
-    """One saved version, refused unless both sides are there and all vectors are equally long."""
+    It is refused unless both sides are there and every vector has the recorded length.
+    """
+    version = Folder(folder.spark, VersionedFolder(folder).paths()[0])
     parts = version.names()
-    if missing := [name for name in FACTOR_TABLES if name not in parts]:
+    if missing := [name for name in (*FACTOR_TABLES, DESCRIPTION) if name not in parts]:
         raise InvalidModelError(f"{version.path} lacks {' and '.join(missing)}")
-    training = json.loads(version.read_note(DESCRIPTION)) if DESCRIPTION in parts else {}
+    training = json.loads(version.read_note(DESCRIPTION))
+    rank = training.pop("rank")
 
     def read(name: str) -> DataFrame:
-        return version.spark.read.parquet(f"{version.path}/{name}")
+        return folder.spark.read.parquet(f"{version.path}/{name}")
 
     users, items = map(read, FACTOR_TABLES)
     length = F.zeroifnull(F.array_size("features"))
     vectors = users.select("features").union(items.select("features"))
     shortest, longest = vectors.agg(F.min(length), F.max(length)).first()
-    if shortest != longest or longest not in (None, training.get("rank", longest)):
+    if longest is not None and not shortest == longest == rank:
         raise InvalidModelError(
-            f"{version.path} has vectors of {shortest} to {longest} entries, trained as {training}"
+            f"{version.path} has rank {rank} but vectors of {shortest} to {longest} entries"
         )
     dictionary = read(DICTIONARY) if DICTIONARY in parts else None
-    return SavedModel(users, items, longest, training, dictionary)
+    return SavedModel(users, items, rank, training, dictionary)

@@ -33,7 +33,7 @@ def ids(rows):
 
 
 def model_of(spark, user_vector, item_vector):
-    return FactorModel(
+    return FactorModel.from_tables(
         small_table(spark, [(1, user_vector)], "user_id bigint, features array<float>"),
         small_table(spark, [(1, item_vector)], "item_id bigint, features array<float>"),
     )
@@ -88,9 +88,9 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark, tmp_path):
 
 def test_saved_model_replaces_the_earlier_one_and_serves_other_jobs(spark, out):
     save_model(model_of(spark, [1.0], [2.0]), out / "model")
-    save_model(model_of(spark, [1.0, 0.5], [2.0, 0.0]), out / "model", rank=2, reg=0.1)
+    save_model(model_of(spark, [1.0, 0.5], [2.0, 0.0]), out / "model", reg=0.1)
     loaded = load_model(out / "model")
-    assert (loaded.rank, loaded.training) == (2, {"rank": 2, "reg": 0.1})
+    assert (loaded.rank, loaded.training) == (2, {"reg": 0.1})
     assert rows_of(read_model(spark, out.path).users) == [{"user_id": 1, "features": [1.0, 0.5]}]
 
 
