@@ -91,11 +91,17 @@ def lookup(
         return facts.join(F.broadcast(dimension), keys, how)
     used_keys = (facts if keys_from is None else keys_from).select(keys)
     if fits_broadcast(used_keys):
-        needed = dimension.join(F.broadcast(used_keys.distinct()), keys, "left_semi")
-        return facts.join(needed, keys, how)
+        return facts.join(narrowed_to(dimension, used_keys), keys, how)
     return HotKeys(used_keys, keys).join(facts, dimension, spread_by, how)
 
 
+def narrowed_to(dimension: DataFrame, used_keys: DataFrame) -> DataFrame:
+    """Drop the rows that a join with `used_keys` will not need, if that takes no shuffle."""
+    if fits_broadcast(dimension) or not fits_broadcast(used_keys):
+        return dimension
+    return dimension.join(F.broadcast(used_keys.distinct()), used_keys.columns, "left_semi")
+
+
 def lookup_many(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludorank.operators.ordering import largest_id, number_rows
-from ludorank.operators.skew import lookup
+from ludorank.operators.skew import lookup, narrowed_to
 
 PARSED_ORDER = ["raw_id", "rating_pos"]
 
@@ -34,6 +34,7 @@ def assign_user_ids(
     """Number the names that are not `known` from `after + 1`, in order of first appearance."""
     names = parsed_ratings.groupBy("user_name").agg(F.min(F.struct(PARSED_ORDER)).alias("first"))
     if known is not None:
+        known = narrowed_to(known, parsed_ratings.select("user_name"))
         names = names.join(known, "user_name", "left_anti")
     numbered = number_rows(names.select("user_name", "first.*"), PARSED_ORDER, "user_id", after)
     return numbered.select("user_name", "user_id")

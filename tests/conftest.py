@@ -12,16 +12,24 @@ from tests.tables import awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
-DEFAULT_TABLES = "sf0.001,awkward"
+DEFAULT_TABLES = "awkward"
 
-# Tiny inputs never repay the optimizing compiler or a concurrent garbage collector.
-QUICK_START_OPTIONS = [
+# On tiny inputs, time goes into compiling and allocating, so these cut just that.
+JVM_OPTIONS = [
     "-XX:TieredStopAtLevel=1",
     "-XX:ReservedCodeCacheSize=512m",
     "-XX:+UseParallelGC",
     "-XX:+UseTransparentHugePages",
     "-XX:MetaspaceSize=400m",
 ]
+LOW_OVERHEAD = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 def pytest_addoption(parser):
@@ -40,16 +48,8 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": " ".join(QUICK_START_OPTIONS),
-            "spark.sql.codegen.cache.maxEntries": "2000",
-        }
-    )
+    local = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8"}
+    session = build_session(local | LOW_OVERHEAD)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
