@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludorank.operators.ordering import last_per_key
-from ludorank.operators.skew import ROW_KEY, lookup, with_row_key
+from ludorank.operators.skew import lookup
 
 # Item types: the one whose ratings are collected, and those that stay out of the catalogue.
 RATED_TYPE = "boardgame"
@@ -55,9 +55,7 @@ def upsert_items(stored: DataFrame, parsed_items: DataFrame) -> DataFrame:
     """The catalogue with one row for each parsed item, and the `action` that gave each row."""
     newer = newest_items(parsed_items).select(CATALOG_COLUMNS)
     parsed_ids = parsed_items.select("item_id").distinct()
-    kept = lookup(
-        with_row_key(stored), parsed_ids, ["item_id"], spread_by=[ROW_KEY], how="left_anti"
-    )
+    kept = lookup(stored, parsed_ids, ["item_id"], spread_by=None, how="left_anti")
     known = stored.select("item_id", F.lit("replaced").alias("action")).distinct()
     written = newer.join(known, "item_id", "left").fillna({"action": "inserted"})
     return kept.select(*CATALOG_COLUMNS, F.lit("kept").alias("action")).unionByName(written)

@@ -120,15 +120,14 @@ RATINGS = Target(
 
 
 class ParsedResponses:
-    """The successful responses of `raw`, cleaned, parsed and judged once for all `targets`.
+    """Rows, rejects and counts from the stored or cached result of `judge_responses`.
 
-    The outcome is stored, so rows, rejects and counts all come from that one pass over the XML.
     A response that is bad for a target gives it no rows at all.
     """
 
-    def __init__(self, raw: DataFrame, *targets: Target):
+    def __init__(self, judged: DataFrame, *targets: Target):
+        self._judged = judged
         self._targets = targets
-        self._judged = materialize(judge_responses(raw, *targets))
 
     def items(self) -> DataFrame:
         """One catalogue row per kept item, with `raw_id` and `item_pos` among all its items."""
@@ -167,8 +166,16 @@ class ParsedResponses:
         return self.verdicts().where(F.col("reason").isNotNull()).drop("n_rows")
 
 
+def parse_responses(raw: DataFrame, *targets: Target) -> ParsedResponses:
+    """Clean, parse and judge the successful responses in one pass for all `targets`."""
+    return ParsedResponses(materialize(judge_responses(raw, *targets)), *targets)
+
+
 def judge_responses(raw: DataFrame, *targets: Target) -> DataFrame:
-    """Per successful response and target: `<target>_rows` and `_count`, or else a `_reason`."""
+    """One row per successful response of a batch or a stream, with its `body` only if it is bad.
+
+    Each target adds `<target>_rows` and `<target>_count`, or else a `<target>_reason`.
+    """
     fields = ITEM_FIELDS.format(comments=", ".join(target.comments_fields for target in targets))
     documents = ok_responses(raw).withColumn(
         "document", parse_document(clean_payload(F.col("body")), fields)

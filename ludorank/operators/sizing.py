@@ -34,7 +34,7 @@ def use_all_cores(rows: DataFrame, *row_key: str) -> DataFrame:
     A larger scan has enough splits of its own and is returned unchanged.
     """
     tasks = cores(rows.sparkSession)
-    small = estimated_bytes(rows) < SMALL_SCAN_BYTES
+    small = not rows.isStreaming and estimated_bytes(rows) < SMALL_SCAN_BYTES
     if small and 0 < len(rows.inputFiles()) <= tasks // 2:
         return rows.repartition(tasks, *row_key)
     return rows

@@ -17,8 +17,8 @@ ROW_KEY = "_row"
 class HotKeys:
     """The keys with more than `limit` rows, each cut into slices of about half that many.
 
-    There are fewer such keys than rows divided by `limit`. With a limit of one task's share of
-    the rows, as by default, the number of tasks bounds the list, whatever the size of the data.
+    There are fewer such keys than rows divided by `limit`. The default limit is half of one task's
+    share of the rows, so the number of tasks bounds the list, whatever the size of the data.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], limit: int | None = None):
@@ -43,8 +43,6 @@ class HotKeys:
 
     def slice(self, rows: DataFrame, spread_by: Sequence[str], name: str) -> DataFrame:
         """Add the slice of each row, drawn from its `spread_by` columns; null for other keys."""
-        if not self:
-            return rows.withColumn(name, F.lit(None).cast("int"))
         drawn = F.pmod(F.xxhash64(*spread_by), F.col("_slices")).cast("int")
         return self._with_slice_count(rows).withColumn(name, drawn).drop("_slices")
 
@@ -73,7 +71,7 @@ def lookup(
     dimension: DataFrame,
     keys: Sequence[str],
     *,
-    spread_by: Sequence[str],
+    spread_by: Sequence[str] | None,
     how: str = "inner",
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
@@ -82,7 +80,7 @@ def lookup(
     A dimension within the broadcast threshold is broadcast. Failing that, a few facts have their
     keys broadcast, so that a large dimension is filtered instead of shuffled. If both are large,
     hot keys, null included, are salted by the `spread_by` columns, which must tell the facts of a
-    key apart.
+    key apart. Pass None for facts that may be whole copies of each other.
 
     `keys_from` names a cheaper DataFrame with the keys of all facts, to be measured in their place.
     """
@@ -92,7 +90,10 @@ def lookup(
     used_keys = (facts if keys_from is None else keys_from).select(keys)
     if fits_broadcast(used_keys):
         return facts.join(narrowed_to(dimension, used_keys), keys, how)
-    return HotKeys(used_keys, keys).join(facts, dimension, spread_by, how)
+    hot = HotKeys(used_keys, keys)
+    if hot and spread_by is None:
+        return hot.join(_with_row_key(facts), dimension, [ROW_KEY], how).drop(ROW_KEY)
+    return hot.join(facts, dimension, spread_by, how)
 
 
 def narrowed_to(dimension: DataFrame, used_keys: DataFrame) -> DataFrame:
@@ -109,11 +110,11 @@ def lookup_many(
     hot = None if fits_broadcast(table) else HotKeys(table, keys)
     if not hot:
         return lookup(facts, table, keys, spread_by=spread_by)
-    parts = hot.slice(with_row_key(table), [ROW_KEY], "_part").fillna({"_part": 0}).drop(ROW_KEY)
+    parts = hot.slice(_with_row_key(table), [ROW_KEY], "_part").fillna({"_part": 0}).drop(ROW_KEY)
     copies = hot.copy_to_slices(facts, "_part")
     return lookup(copies, parts, [*keys, "_part"], spread_by=spread_by).drop("_part")
 
 
-def with_row_key(rows: DataFrame) -> DataFrame:
+def _with_row_key(rows: DataFrame) -> DataFrame:
     """Add a `ROW_KEY` that tells even whole copies apart, stored so that a retry sees the same."""
     return materialize(rows.withColumn(ROW_KEY, F.monotonically_increasing_id()))

@@ -12,6 +12,7 @@ from ludorank.operators.extract import (
     RATINGS,
     ParsedResponses,
     Target,
+    parse_responses,
     ratings_of_requested_item,
 )
 from ludorank.operators.ratings import ratings_table
@@ -53,7 +54,7 @@ def strict_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     is logged and written to `quarantine/first_bad_responses`.
     """
     out = output_folder(spark, out_dir)
-    parsed = ParsedResponses(read_table(spark, data_dir, "raw_responses"), CATALOG, RATINGS)
+    parsed = parse_responses(read_table(spark, data_dir, "raw_responses"), CATALOG, RATINGS)
     report, is_first_bad = [], F.lit(False)
     for target, name, publish in (
         (CATALOG, "item_catalog", publish_catalog),
@@ -98,7 +99,7 @@ def extract_ratings_for_item(
 
 def parse_with_quarantine(raw: DataFrame, out: Folder, *targets: Target) -> ParsedResponses:
     """Parse `raw` and replace each target's quarantine by the responses that are bad for it."""
-    parsed = ParsedResponses(raw, *targets)
+    parsed = parse_responses(raw, *targets)
     for target in targets:
         quarantine_of(target, out).replace(parsed.rejects().where(F.col("target") == target.name))
     return parsed

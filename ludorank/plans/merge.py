@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ludorank.operators import users
 from ludorank.operators.catalog import upsert_items
-from ludorank.operators.extract import CATALOG, RATINGS, ParsedResponses
+from ludorank.operators.extract import CATALOG, RATINGS, parse_responses
 from ludorank.operators.ratings import rating_changes, upsert_ratings
 from ludorank.plans.load import parse_with_quarantine
 from ludorank.sources.folders import materialize, output_folder
@@ -72,4 +72,4 @@ def remap_user_factors(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _crawled_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ParsedResponses(read_table(spark, data_dir, "raw_responses"), RATINGS).ratings()
+    return parse_responses(read_table(spark, data_dir, "raw_responses"), RATINGS).ratings()

@@ -73,12 +73,6 @@ class DatabaseTable:
         ]
         return self._load(self._name, predicates=ranges)
 
-    def seed(self, initial: DataFrame) -> DatabaseTable:
-        """Create the table from `initial` unless it exists."""
-        if not self.exists():
-            self.replace(initial)
-        return self
-
     def append(self, rows: DataFrame) -> None:
         """Add all of `rows` or none, creating the table if it is absent."""
         self._write(rows, clear=False)

@@ -51,6 +51,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
 
+def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`read_table` for a table that has no rows until something is first stored in it."""
+    folder = Folder(spark, data_dir)
+    if folder.exists() and not {name, f"{name}.parquet"} & set(folder.names()):
+        return small_table(spark, [], SCHEMAS[name])
+    return read_table(spark, data_dir, name)
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """Literal rows as a DataFrame whose size the optimizer knows."""
     declared = StructType.fromDDL(schema)

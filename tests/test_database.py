@@ -55,7 +55,8 @@ def test_ranges_are_balanced_despite_gaps_and_filters_are_pushed(spark, url):
     ids = [(id_,) for id_ in [None, -(1 << 62), *range(400), 1 << 62]]
     # The credentials are made up; the embedded database accepts any.
     table = DatabaseTable(spark, url, "ids", {"user": "someone", "password": "none"}, connections=4)
-    rows = table.seed(small_table(spark, ids, "id bigint")).read(split_by="id")
+    table.append(small_table(spark, ids, "id bigint"))
+    rows = table.read(split_by="id")
     sizes = [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == len(ids) and max(sizes) < 110
     assert "EqualTo(id,7)" in physical_plan(rows.where("id = 7"))
