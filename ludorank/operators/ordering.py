@@ -27,17 +27,9 @@ def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> Dat
     Each task sorts and numbers one range of the order. Only the size of each range is collected,
     to shift its numbers behind those of the ranges before it.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
-    ranges = sorted(ranged.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
-    shifts = np.zeros(ranges[-1][0] + 1 if ranges else 1, dtype=np.int64)
-    for range_no, first_serial, size in ranges:
-        shifts[range_no] = after + 1 - first_serial
-        after += size
-    number = F.col("_serial") + F.get(F.lit(shifts), "_range")
+    ranged = _store_in_ranges(rows, order)
+    ranges = ranged.groupBy("_range").agg(F.count("*"), F.min("_serial"))
+    number = F.col("_serial") + _range_shift(ranges, after + 1)
     return ranged.select(number.alias(name), *rows.columns)
 
 
@@ -51,20 +43,19 @@ def total_before(
 ) -> DataFrame:
     """Add the sum of `weight` over all earlier rows of the same `within` group.
 
-    A group may span any number of ranges of the order. One window runs over the rows of a range,
-    and another over one subtotal per range. The `within` columns must not be null.
+    A group may span any number of ranges of the order. A window runs over its rows in one range,
+    and the subtotals of its earlier ranges are carried in. The `within` columns must not be null.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
-    )
+    ranged = _store_in_ranges(rows, [*within, *order])
     piece = [*within, "_range"]
-    earlier_ranges = (
-        ranged.groupBy(piece)
-        .agg(F.sum(weight).alias("_subtotal"))
-        .select(*piece, _sum_before("_subtotal", within, ["_range"]).alias("_carried"))
-    )
-    total = F.col("_carried") + _sum_before(weight, piece, order)
-    return ranged.join(earlier_ranges, piece).select(*rows.columns, total.alias(name))
+    subtotals = ranged.groupBy(piece).agg(F.sum(weight).alias("_subtotal"))
+    if within:
+        carried = _sum_before("_subtotal", within, ["_range"])
+        ranged = ranged.join(subtotals.withColumn("_carried", carried), piece)
+    else:
+        ranged = ranged.withColumn("_carried", _range_shift(subtotals.select("*", F.lit(0)), 0))
+    total = F.col("_carried") + _sum_before(weight, piece, ["_serial"])
+    return ranged.select(*rows.columns, total.alias(name))
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
@@ -90,6 +81,26 @@ def last_per_key(
     return kept.select(*rows.columns, *aggregates)
 
 
+def _store_in_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Add the `_range` of the order that a row falls in, and a `_serial` that counts within it.
+
+    Range boundaries come from a sample, so the result is stored to keep them from moving.
+    """
+    position = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(in_order.withColumns(position))
+
+
+def _range_shift(ranges: DataFrame, start: int) -> Column:
+    """What moves each range behind the one before, given a row of number, size and origin each."""
+    in_order = sorted(ranges.collect())
+    shifts = np.zeros(in_order[-1][0] + 1 if in_order else 1, dtype=np.int64)
+    for range_no, size, origin in in_order:
+        shifts[range_no] = start - origin
+        start += size
+    return F.get(F.lit(shifts), "_range")
+
+
 def _sum_before(weight: str, group: Sequence[str], order: Order) -> Column:
     frame = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum(weight).over(frame) - F.col(weight)

@@ -49,7 +49,7 @@ def assign_rating_ids(parsed: ParsedResponses) -> DataFrame:
     offsets = total_before(verdicts.select("raw_id", "n_rows"), ["raw_id"], "n_rows", "offset")
     return (
         parsed.ratings()
-        .join(materialize(offsets.drop("n_rows")), "raw_id")
+        .join(offsets.drop("n_rows"), "raw_id")
         .withColumn("rating_id", F.col("offset") + F.col("rating_pos"))
         .drop("offset")
     )

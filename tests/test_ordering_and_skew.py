@@ -45,6 +45,12 @@ def test_running_total_crosses_ranges_within_a_hot_group(facts):
     assert "SinglePartition" not in physical_plan(totals)
 
 
+def test_running_total_of_a_whole_table_needs_no_single_task(spark):
+    totals = total_before(spark.range(500), ["id"], "id", "before")
+    assert_same_rows(totals, [{"id": id_, "before": sum(range(id_))} for id_ in range(500)])
+    assert "SinglePartition" not in physical_plan(totals)
+
+
 def test_top_rows_are_cut_before_the_shuffle(facts):
     assert "row_number(), 3, Partial" in physical_plan(top_per_group(facts, ["key"], ["id"], 3))
 
