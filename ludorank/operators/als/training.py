@@ -13,6 +13,7 @@ from ludorank.operators.model import ITEM, OPPOSITE, USER, FactorModel, ModelGri
 from ludorank.operators.skew import lookup
 from ludorank.sources.folders import materialize
 
+# The standard model: vector length, iterations, regularization and the seed of its start.
 RANK = 50
 ITERATIONS = 20
 REG = 0.1

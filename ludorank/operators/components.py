@@ -1,6 +1,6 @@
 """Connected components of the graph in which a rating links a user and an item.
 
-Users are first contracted away: each ties their items to the smallest of them. The remaining item
+Users are first eliminated: each ties their items to the smallest of them. The remaining item
 graph is folded into stars by the alternating algorithm of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014), which needs about as many passes as the logarithm of its size.
 """

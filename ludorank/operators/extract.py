@@ -120,22 +120,22 @@ RATINGS = Target(
 
 
 class ParsedResponses:
-    """Rows, rejects and counts from the stored or cached result of `judge_responses`.
+    """Rows, rejects and counts from the stored or cached result of `check_responses`.
 
     A response that is bad for a target gives it no rows at all.
     """
 
-    def __init__(self, judged: DataFrame, *targets: Target):
-        self._judged = judged
+    def __init__(self, checked: DataFrame, *targets: Target):
+        self._checked = checked
         self._targets = targets
 
     def items(self) -> DataFrame:
         """One catalogue row per kept item, with `raw_id` and `item_pos` among all its items."""
-        return self._judged.select("raw_id", F.inline("catalog_rows"))
+        return self._checked.select("raw_id", F.inline("catalog_rows"))
 
     def ratings(self) -> DataFrame:
         """One row per rating, with `raw_id` and `rating_pos` in the order of the document."""
-        rows = self._judged.select("raw_id", F.posexplode("ratings_rows"))
+        rows = self._checked.select("raw_id", F.posexplode("ratings_rows"))
         fields = (f"col.{field}" for field in ("user_name", "item_id", "rating", "comment"))
         return rows.select("raw_id", (F.col("pos") + 1).alias("rating_pos"), *fields)
 
@@ -149,12 +149,12 @@ class ParsedResponses:
             )
             for target in self._targets
         )
-        return self._judged.select("raw_id", F.inline(F.array(*per_target)), "body")
+        return self._checked.select("raw_id", F.inline(F.array(*per_target)), "body")
 
     def tally(self, target: Target) -> Row:
         """The target's `n_responses`, `n_bad`, `first_bad_raw_id` and `n_parsed` rows."""
         bad_id = F.when(F.col(f"{target.name}_reason").isNotNull(), F.col("raw_id"))
-        return self._judged.agg(
+        return self._checked.agg(
             F.count("*").alias("n_responses"),
             F.count(bad_id).alias("n_bad"),
             F.min(bad_id).alias("first_bad_raw_id"),
@@ -167,11 +167,11 @@ class ParsedResponses:
 
 
 def parse_responses(raw: DataFrame, *targets: Target) -> ParsedResponses:
-    """Clean, parse and judge the successful responses in one pass for all `targets`."""
-    return ParsedResponses(materialize(judge_responses(raw, *targets)), *targets)
+    """Clean, parse and check the successful responses in one pass for all `targets`."""
+    return ParsedResponses(materialize(check_responses(raw, *targets)), *targets)
 
 
-def judge_responses(raw: DataFrame, *targets: Target) -> DataFrame:
+def check_responses(raw: DataFrame, *targets: Target) -> DataFrame:
     """One row per successful response of a batch or a stream, with its `body` only if it is bad.
 
     Each target adds `<target>_rows` and `<target>_count`, or else a `<target>_reason`.
@@ -183,17 +183,17 @@ def judge_responses(raw: DataFrame, *targets: Target) -> DataFrame:
     positioned = F.transform(
         F.coalesce("document.item", F.array()), lambda item, at: item.withField("position", at + 1)
     )
-    judged = documents.select(
+    checked = documents.select(
         "raw_id", "body", root_name(F.col("document")).alias("root"), positioned.alias("items")
     )
     for target in targets:
-        judged = _judge(judged, target)
+        checked = _check(checked, target)
     any_reason = F.coalesce(*(f"{target.name}_reason" for target in targets))
     bad_body = F.when(any_reason.isNotNull(), F.col("body"))
-    return judged.withColumn("body", bad_body).drop("root", "items")
+    return checked.withColumn("body", bad_body).drop("root", "items")
 
 
-def _judge(documents: DataFrame, target: Target) -> DataFrame:
+def _check(documents: DataFrame, target: Target) -> DataFrame:
     kept = F.filter("items", lambda item: target.keeps(or_empty(item["_type"])))
     reason = F.when(F.col("root").isNull(), "bad_xml")
     for fault, applies in target.faults.items():
@@ -227,7 +227,7 @@ def ratings_of_requested_item(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.exists("ratings", _lacks("rating")), "bad_rating"
     )
     skipped = F.col("reason").isNotNull()
-    judged = materialize(
+    checked = materialize(
         ok_responses(raw)
         .withColumn("item_id", parse_integer(url_parameter(F.col("url"), "id")))
         .dropna(subset="item_id")
@@ -237,8 +237,8 @@ def ratings_of_requested_item(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         .select("raw_id", "item_id", "ratings", "reason", F.when(skipped, body).alias("body"))
     )
     ratings = (
-        judged.where(~skipped)
+        checked.where(~skipped)
         .select("raw_id", "item_id", F.posexplode("ratings"))
         .select("raw_id", (F.col("pos") + 1).alias("comment_pos"), "item_id", "col.*")
     )
-    return ratings, judged.where(skipped).select("raw_id", "item_id", "reason", "body")
+    return ratings, checked.where(skipped).select("raw_id", "item_id", "reason", "body")

@@ -1,4 +1,4 @@
-"""Updating a model from new events, and judging whether the update is an improvement."""
+"""Updating a model from new events, and testing whether the update is an improvement."""
 
 from __future__ import annotations
 

@@ -40,7 +40,8 @@ def predict_with_each(grid: ModelGrid, pairs: DataFrame, row_key: Sequence[str])
     products = (dot(*VECTOR_COLUMNS, span) for span in grid.spans)
     return (
         _with_vectors(grid.wide, pairs, row_key, "left")
-        .select(*pairs.columns, F.posexplode(F.array(*products)).alias("grid_no", "prediction"))
+        .withColumn("products", F.array(*products))
+        .select(*pairs.columns, F.posexplode_outer("products").alias("grid_no", "prediction"))
         .withColumn("grid_no", F.col("grid_no") + 1)
     )
 

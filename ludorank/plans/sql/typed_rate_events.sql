@@ -2,7 +2,7 @@ WITH documents AS (
     SELECT DISTINCT event_no, make_timestamp(epoch_us(sent_at)) AS sent_at,
            CASE WHEN json_valid(payload) THEN payload END AS document
     FROM rate_event_log
-), judged AS (
+), checked AS (
     SELECT event_no, sent_at,
            TRY_CAST(document ->> 'entityId' AS BIGINT) AS user_id,
            TRY_CAST(document ->> 'targetEntityId' AS BIGINT) AS item_id,
@@ -23,4 +23,4 @@ SELECT event_no, sent_at, valid,
        CASE WHEN valid THEN user_id END AS user_id,
        CASE WHEN valid THEN item_id END AS item_id,
        CASE WHEN valid THEN rating END AS rating
-FROM judged
+FROM checked

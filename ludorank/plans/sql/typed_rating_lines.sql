@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT line,
            TRY_CAST(split_part(line, ',', 1) AS BIGINT) AS user_id,
            TRY_CAST(split_part(line, ',', 2) AS BIGINT) AS item_id,
@@ -16,4 +16,4 @@ SELECT line, valid,
        CASE WHEN valid THEN user_id END AS user_id,
        CASE WHEN valid THEN item_id END AS item_id,
        CASE WHEN valid THEN rating END AS rating
-FROM judged
+FROM checked

@@ -11,8 +11,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Training runs many short Python tasks, and each would wait out a TCP delay.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Recording a Python call site for every column expression slows down building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One session needs no class loader of its own, through which code generation is much slower.

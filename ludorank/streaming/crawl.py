@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ludorank.operators.catalog import CATALOG_COLUMNS, newest_items
-from ludorank.operators.extract import CATALOG, RATINGS, ParsedResponses, judge_responses
+from ludorank.operators.extract import CATALOG, RATINGS, ParsedResponses, check_responses
 from ludorank.operators.ordering import largest_id, last_per_key
 from ludorank.operators.responses import hourly_health, outcomes_as_responses
 from ludorank.operators.users import PARSED_ORDER, assign_user_ids, with_user_ids
@@ -48,13 +48,13 @@ def stream_upsert_catalog(
     stream = Stream(out, "upsert_catalog")
     catalog = UpsertTable(out / "live_catalog", newest_items)
 
-    def apply(judged: DataFrame, label: str) -> None:
-        parsed = ParsedResponses(judged, CATALOG)
+    def apply(checked: DataFrame, label: str) -> None:
+        parsed = ParsedResponses(checked, CATALOG)
         quarantine_of(CATALOG, out).append(parsed.rejects(), label)
         catalog.upsert(parsed.items(), label)
 
     raw = stream.read(data_dir, "raw_responses", batches)
-    stream.for_each_batch(judge_responses(raw, CATALOG), apply)
+    stream.for_each_batch(check_responses(raw, CATALOG), apply)
     return catalog.read().select(*CATALOG_COLUMNS, "raw_id")
 
 
@@ -70,8 +70,8 @@ def stream_load_ratings(
     stream = Stream(out, "load_ratings")
     ratings, dictionary = Table(out / "crawled_ratings"), Table(out / "crawled_users")
 
-    def apply(judged: DataFrame, label: str) -> None:
-        parsed = ParsedResponses(judged, RATINGS)
+    def apply(checked: DataFrame, label: str) -> None:
+        parsed = ParsedResponses(checked, RATINGS)
         quarantine_of(RATINGS, out).append(parsed.rejects(), label)
         known = dictionary.read() if dictionary.exists() else None
         last_id = 0 if known is None else largest_id(known, "user_id")
@@ -79,6 +79,6 @@ def stream_load_ratings(
         ratings.append(with_user_ids(parsed.ratings(), dictionary.read(), PARSED_ORDER), label)
 
     raw = stream.read(data_dir, "raw_responses", batches)
-    stream.for_each_batch(judge_responses(raw, RATINGS), apply)
+    stream.for_each_batch(check_responses(raw, RATINGS), apply)
     columns = [*PARSED_ORDER, "user_name", "user_id", "item_id", "rating", "comment"]
     return ratings.read().select(columns)

@@ -1,13 +1,13 @@
 """The session and the data folders that the tests share."""
 
 import os
-from contextlib import contextmanager
 
 import pytest
 
 from ludorank.operators import skew
 from ludorank.session import build_session
 from ludorank.sources.folders import Folder
+from tests.settings import settings_of
 from tests.tables import awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
@@ -54,16 +54,6 @@ def spark():
     return session
 
 
-@contextmanager
-def settings_of(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make small tables take the plans for large ones: no broadcasts, and salted hot keys."""

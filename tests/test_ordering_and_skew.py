@@ -9,7 +9,7 @@ from ludorank.operators.ordering import last_per_key, number_rows, top_per_group
 from ludorank.operators.skew import lookup, lookup_many
 from ludorank.sources.tables import small_table
 from tests.compare import assert_same_rows, physical_plan, rows_of
-from tests.conftest import settings_of
+from tests.settings import settings_of
 
 
 @pytest.fixture(autouse=True)
