@@ -23,7 +23,7 @@ def rating_components(triples: DataFrame) -> DataFrame:
         .select(F.col(ITEM).alias("high"), "low")
         .where(F.col("high") != F.col("low"))
     )
-    stars = _fold_into_stars(materialize(edges.distinct())).toDF(ITEM, "root")
+    stars = fold_into_stars(materialize(edges.distinct())).toDF(ITEM, "root")
 
     def with_component(rows: DataFrame, key: str) -> DataFrame:
         rooted = lookup(rows, stars, [ITEM], spread_by=[key], how="left")
@@ -39,7 +39,7 @@ def rating_components(triples: DataFrame) -> DataFrame:
     return sized.select("side", "id", "component_id", "n_users", "n_items")
 
 
-def _fold_into_stars(edges: DataFrame) -> DataFrame:
+def fold_into_stars(edges: DataFrame) -> DataFrame:
     """Rewire edges from a `high` to a `low` node until all point at their component's least."""
     while not _are_stars(edges):
         edges = materialize(_tie_lower_neighbours(materialize(_skip_to_lower(edges))))
