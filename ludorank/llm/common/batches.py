@@ -19,6 +19,7 @@ Columns = Sequence[np.ndarray | pa.Array | Sequence]
 
 # Work arrays are ten or more times the size of the text; this keeps them near the CPU caches.
 SLICE_BYTES = 1 << 20
+SLICE_ROWS = 1 << 14
 
 
 def map_batches(
@@ -57,12 +58,12 @@ def map_texts(
 
 
 def text_slices(
-    batches: Batches, slice_bytes: int = SLICE_BYTES
+    batches: Batches, slice_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS
 ) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Runs of rows with at most `slice_bytes` of `text`, or one longer row, and their texts."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for rows in runs_within(sizes, slice_bytes):
+        for rows in runs_within(np.maximum(sizes, -(-slice_bytes // max_rows)), slice_bytes):
             yield batch[rows], Texts.from_arrow(batch["text"][rows])
 
 

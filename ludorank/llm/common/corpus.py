@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludorank.operators.ordering import number_rows
 from ludorank.operators.sizing import use_all_cores
+from ludorank.operators.skew import lookup
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,14 +25,40 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/benchmark.parquet")
 
 
-def keyed_texts(docs: DataFrame, carry: bool = False) -> DataFrame:
-    """`doc_key`, `doc_id` and `text`; with `carry`, also the row without its text as `doc`.
+class KeyedCorpus:
+    """Documents as `rows` of a unique `doc_key` that ascends with the id, `doc_id` and `text`.
 
-    Rows share a key only if they agree in id and text. The key is the id itself if all ids are
-    present and distinct, and otherwise a hash of both.
+    The key is the id itself if all ids are present and distinct. Otherwise the rows are sorted and
+    numbered once, with null ids last and equal ids in the order of a hash of their texts.
     """
-    doc_id, text = F.col("doc_id").cast("bigint"), F.col("text").cast("string")
-    n_rows, n_ids = docs.agg(F.count("*"), F.count_distinct(doc_id)).first()
-    key = F.coalesce(doc_id, F.lit(0)) if n_rows == n_ids else F.xxhash64(doc_id, text)
-    rest = [F.struct("*").dropFields("text").alias("doc")] if carry else []
-    return docs.select(key.alias("doc_key"), doc_id.alias("doc_id"), text.alias("text"), *rest)
+
+    def __init__(self, docs: DataFrame):
+        self._columns = docs.columns
+        rows = docs.select(
+            F.col("doc_id").cast("bigint"),
+            F.col("text").cast("string"),
+            F.struct("*").dropFields("text").alias("rest"),
+        )
+        n_rows, n_ids = rows.agg(F.count("*"), F.count_distinct("doc_id")).first()
+        self._keys_are_ids = n_rows == n_ids
+        if self._keys_are_ids:
+            # A key that cannot be null gets no filter in joins, so they all share one shuffle.
+            self.whole_rows = rows.withColumn("doc_key", F.coalesce("doc_id", F.lit(0)))
+        else:
+            order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
+            self.whole_rows = number_rows(rows, order, "doc_key")
+        self.rows = self.whole_rows.select("doc_key", "doc_id", "text")
+
+    def with_id_of(self, rows: DataFrame, key: str, name: str, spread_by: str) -> DataFrame:
+        """Replace a column of document keys by a column `name` of their ids."""
+        if self._keys_are_ids:
+            return rows.withColumnRenamed(key, name)
+        ids = self.rows.select(F.col("doc_key").alias(key), F.col("doc_id").alias(name))
+        return lookup(rows, ids, [key], spread_by=[spread_by]).drop(key)
+
+    def original_columns(self, whole_rows: DataFrame) -> DataFrame:
+        """Some of `whole_rows`, with their present `text`, in the shape of the input."""
+        columns = [
+            F.col("text") if name == "text" else F.col("rest")[name] for name in self._columns
+        ]
+        return whole_rows.select(columns).toDF(*self._columns)

@@ -9,14 +9,20 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludorank.functions.arrays import list_parts
 from ludorank.llm.common.batches import Batches, Columns, map_batches
 from ludorank.llm.common.corpus import read_benchmark, read_documents, read_labels
 from ludorank.llm.decontamination import find_contamination
+from ludorank.llm.jaccard.join import jaccard_join
+from ludorank.llm.licenses.scan import scan_licenses
+from ludorank.llm.licenses.templates import BASE_PHRASES, NOTICES
+from ludorank.llm.lines.dedup import dedup_lines
 from ludorank.llm.quality import classifier
+from ludorank.llm.repeats.removal import remove_repeated_bytes, remove_repeated_words
+from ludorank.llm.search.bm25 import Bm25Index
 from ludorank.llm.tokens.byte_bpe import encode_documents
 from ludorank.llm.tokens.encoder import vocabulary_path
 from ludorank.llm.tokens.store import TokenStore
@@ -25,6 +31,59 @@ from ludorank.sources.folders import materialize, output_folder
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+QUERY_ID_STEP = 50
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group among those whose 3-word shingles are at least 90% alike."""
+    return jaccard_join(read_documents(spark, data_dir), shingle_words=3, min_similarity=0.9)
+
+
+def repeated_word_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 35-word passages that occur more than once."""
+    cleaned = remove_repeated_words(read_documents(spark, data_dir), min_words=35)
+    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    return remove_repeated_bytes(read_documents(spark, data_dir), min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that are within two edits of an earlier line."""
+    return dedup_lines(read_documents(spark, data_dir))
+
+
+def most_relevant_documents(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """The best `k` of all documents by BM25, with the whole text of every 50th id as a query."""
+    docs = read_documents(spark, data_dir)
+    asked = docs.where(F.col("doc_id") % QUERY_ID_STEP == 0)
+    return Bm25Index(docs).search(asked.select(F.col("doc_id").alias("query_id"), "text"), k)
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence labels, and where the bare phrases among its matches stand."""
+    scanned = scan_licenses(read_documents(spark, data_dir), BASE_PHRASES + NOTICES)
+    base = F.filter("matches", lambda match: match.template < len(BASE_PHRASES))
+    return scanned.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        _listed("base.label").alias("base_labels"),
+        _listed("matches.label").alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+    )
 
 
 def quality_scores(
@@ -88,6 +147,10 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _listed(labels: str) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+
 def _with_checksums(batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         counts, ids = list_parts(batch["token_ids"])
