@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ludorank.llm.common.corpus import KeyedCorpus
 from ludorank.llm.common.groups import TILE, into_tiles, with_totals
-from ludorank.llm.lines.edit_distance import fixed_width, parity_sketch, within_edits
+from ludorank.llm.lines.edit_distance import parity_sketch, within_edits
 
 MAX_EDITS = 2
 MIN_CHARS = 24
@@ -137,15 +137,12 @@ def _near_copies(candidates: DataFrame, max_edits: int) -> DataFrame:
     line = F.col("line")
     sketch = F.when(F.col("n_lines") > SKETCH_ABOVE_LINES, parity_sketch(line)).otherwise(0)
     described = candidates.withColumns({"sketch": sketch, "length": F.length(line)})
-    member = F.struct(F.struct(*_PLACE).alias("place"), "block", "is_segment", "length", "sketch", line)
+    place = F.struct(*_PLACE).alias("place")
+    member = F.struct(place, "block", "is_segment", "length", "sketch", line)
     tiles = (
         into_tiles(described, _PLACE, F.ceil(F.col("n_lines") / BLOCK_LINES))
         .groupBy("key", *TILE)
-        .agg(
-            F.transform(
-                F.collect_list(member), lambda one: one.withField("line", fixed_width(one.line))
-            ).alias("members")
-        )
+        .agg(F.collect_list(member).alias("members"))
     )
     is_one_block = F.col(TILE[0]) == F.col(TILE[1])
 

@@ -13,11 +13,6 @@ _CHARACTER_BYTES = 4
 _CHUNK_CHARACTERS = 16
 
 
-def fixed_width(text: Column) -> Column:
-    """A string in an encoding in which any character is found in constant time."""
-    return F.encode(text, "UTF-32")
-
-
 def parity_sketch(text: Column) -> Column:
     """64 bits, each the parity of the count of some characters; an edit flips two at most."""
 
@@ -29,7 +24,7 @@ def parity_sketch(text: Column) -> Column:
 
 
 def within_edits(first: Column, second: Column, max_edits: int) -> Column:
-    """Whether two `fixed_width` strings have a Levenshtein distance of `max_edits` or less.
+    """Whether two strings have a Levenshtein distance of `max_edits` or less.
 
     This is the bit-parallel automaton of Wu and Manber (1992), cut down to the band of diagonals
     that so few edits can reach. One integer holds a row of the band for each number of edits: after
@@ -38,12 +33,19 @@ def within_edits(first: Column, second: Column, max_edits: int) -> Column:
     """
     if not 0 <= max_edits <= MAX_EDITS:
         raise ValueError(f"Between 0 and {MAX_EDITS} edits are supported")
-    width, rows = 2 * max_edits + 1, range(max_edits + 1)
+    # As arguments of a lambda the strings are encoded once, and any character is found at once.
+    wide = (F.array(F.encode(text, "UTF-32")) for text in (first, second))
+    return F.zip_with(*wide, lambda first, second: _run_automaton(first, second, max_edits))[0]
+
+
+def _run_automaton(first: Column, second: Column, max_edits: int) -> Column:
+    # Each row has a spare bit, so that nothing is shifted from one into the band of another.
+    width, rows = 2 * max_edits + 2, range(max_edits + 1)
     diagonals = {
         shift: _bits(sum(1 << edits * width + max_edits + shift for edits in rows))
         for shift in range(-max_edits, max_edits + 1)
     }
-    initial, all_rows = _bits(1 << max_edits), _bits((1 << width * len(rows)) - 1)
+    initial, band = _bits(1 << max_edits), _any_of(list(diagonals.values()))
     length = _length(first)
 
     def after_insertions(state: Column) -> Column:
@@ -57,7 +59,7 @@ def within_edits(first: Column, second: Column, max_edits: int) -> Column:
         ]
         matched = reached.bitwiseAND(_any_of(matching))
         replaced, deleted = F.shiftleft(reached, width), F.shiftleft(reached, width - 1)
-        return _any_of([matched, replaced, deleted] if max_edits else [matched]).bitwiseAND(all_rows)
+        return _any_of([matched, replaced, deleted]).bitwiseAND(band)
 
     def step_over_chunk(state: Column, start: Column) -> Column:
         own, other = (_characters(text, start, _CHUNK_CHARACTERS) for text in (first, second))

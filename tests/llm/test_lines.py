@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ludorank.llm import queries
 from ludorank.llm.lines import dedup
-from ludorank.llm.lines.edit_distance import MAX_EDITS, fixed_width, parity_sketch, within_edits
+from ludorank.llm.lines.edit_distance import MAX_EDITS, parity_sketch, within_edits
 from ludorank.sources.tables import small_table
 from tests.compare import assert_same_rows, physical_plan, stored_rows
 from tests.llm import brute_force as plain
@@ -27,10 +27,9 @@ def test_bit_parallel_distance_equals_trying_all_edits(spark):
     pairs = [(text, mistyped(text, draw, draw.randint(0, 7))) for text in texts]
     a, b, limits = F.col("a"), F.col("b"), range(MAX_EDITS + 1)
     flipped = F.bit_count(parity_sketch(a).bitwiseXOR(parity_sketch(b)))
-    verdicts = [within_edits(F.col("wide_a"), F.col("wide_b"), edits) for edits in limits]
+    verdicts = [within_edits(a, b, edits) for edits in limits]
     table = small_table(spark, pairs, "a string, b string")
-    wide = table.withColumns({"wide_a": fixed_width(a), "wide_b": fixed_width(b)})
-    for first, second, n_flipped, *within in wide.select(a, b, flipped, *verdicts).collect():
+    for first, second, n_flipped, *within in table.select(a, b, flipped, *verdicts).collect():
         assert within == [plain.is_within_edits(first, second, edits) for edits in limits]
         assert not any(within) or n_flipped <= 2 * within.index(True)
 
