@@ -11,7 +11,7 @@ from ludorank.operators.als.blocks import Side, block_ratings
 from ludorank.operators.als.tasks import Layout
 from ludorank.operators.model import ITEM, OPPOSITE, USER, FactorModel, ModelGrid, vector_length
 from ludorank.operators.skew import lookup
-from ludorank.sources.folders import materialize
+from ludorank.sources.folders import RollingScratch, materialize
 
 # The standard model: vector length, iterations, regularization and the seed of its start.
 RANK = 50
@@ -89,10 +89,11 @@ def _alternate(first: Side, second: Side, parcels: DataFrame, iterations: int) -
     """Solve `first`, then `second`, over and over, beginning with the `parcels` for `first`."""
     if iterations < 1:
         raise ValueError("Training needs at least one iteration")
-    steps = [first, second] * iterations
+    steps, scratch = [first, second] * iterations, RollingScratch()
     while len(steps) > 1:
         run = min(STEPS_PER_CHECKPOINT, len(steps) - 1)
-        solved, steps = _run_steps(steps[:run], parcels), steps[run:]
+        with scratch.step():
+            solved, steps = _run_steps(steps[:run], parcels), steps[run:]
         parcels = steps[0].receive(solved)
     tables = {
         first.key: first.factor_table(solved),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ludorank.operators.model import ITEM, OPPOSITE, USER, stack_sides
 from ludorank.operators.scoring import mean_rating
 from ludorank.operators.skew import HotKeys
-from ludorank.sources.folders import materialize
+from ludorank.sources.folders import RollingScratch, materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
 
@@ -41,9 +41,10 @@ def fit_biases(triples: DataFrame, iterations: int, damping: float) -> DataFrame
             (unexplained / (F.sum("count") + damping)).alias("bias"),
         )
 
-    items = fit(ITEM, None)
+    items, scratch = fit(ITEM, None), RollingScratch()
     for done in range(2, iterations + 1):
         items = fit(ITEM, fit(USER, items))
         if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
-            items = materialize(items)
+            with scratch.step():
+                items = materialize(items)
     return stack_sides(fit(USER, items), items).withColumn("global_mean", global_mean)

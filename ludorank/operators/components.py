@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ludorank.operators.model import ITEM, USER, stack_sides
 from ludorank.operators.skew import lookup
-from ludorank.sources.folders import materialize
+from ludorank.sources.folders import RollingScratch, materialize
 
 
 def rating_components(triples: DataFrame) -> DataFrame:
@@ -41,8 +41,10 @@ def rating_components(triples: DataFrame) -> DataFrame:
 
 def fold_into_stars(edges: DataFrame) -> DataFrame:
     """Rewire edges from a `high` to a `low` node until all point at their component's least."""
+    scratch = RollingScratch()
     while not _are_stars(edges):
-        edges = materialize(_tie_lower_neighbours(materialize(_skip_to_lower(edges))))
+        with scratch.step():
+            edges = materialize(_tie_lower_neighbours(materialize(_skip_to_lower(edges))))
     return edges
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,10 +21,11 @@ def concurrently(
 ) -> list[Result]:
     """`[work(argument) ...]`, submitted together so one job's tasks fill another's idle cores.
 
-    The jobs keep the caller's job group, tags and scheduler pool.
+    The jobs keep the caller's job group, tags, scheduler pool and scratch scope.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         started = [
-            pool.submit(inheritable_thread_target(spark)(work), argument) for argument in arguments
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), argument)
+            for argument in arguments
         ]
         return [job.result() for job in started]

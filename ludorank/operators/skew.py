@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from ludorank.sources.folders import materialize
 MIN_HOT_ROWS = 1_000
 ROW_KEY = "_row"
 
+_measured: deque[tuple[tuple, DataFrame, HotKeys]] = deque(maxlen=16)
+
 
 class HotKeys:
     """The keys with more than `limit` rows, each cut into slices of about half that many.
@@ -90,7 +93,7 @@ def lookup(
     used_keys = (facts if keys_from is None else keys_from).select(keys)
     if fits_broadcast(used_keys):
         return facts.join(narrowed_to(dimension, used_keys), keys, how)
-    hot = HotKeys(used_keys, keys)
+    hot = _hot_keys_of(used_keys)
     if hot and spread_by is None:
         return hot.join(_with_row_key(facts), dimension, [ROW_KEY], how).drop(ROW_KEY)
     return hot.join(facts, dimension, spread_by, how)
@@ -115,6 +118,17 @@ def lookup_many(
     return lookup(copies, parts, [*keys, "_part"], spread_by=spread_by).drop("_part")
 
 
+def _hot_keys_of(keys: DataFrame) -> HotKeys:
+    """The hot keys of a table, counted once for all its joins. They shape plans, never results."""
+    setting = keys.sparkSession, shuffle_width(keys.sparkSession), MIN_HOT_ROWS, keys.columns
+    for known_setting, known, hot in tuple(_measured):
+        if known_setting == setting and known.sameSemantics(keys):
+            return hot
+    hot = HotKeys(keys, keys.columns)
+    _measured.append((setting, keys, hot))
+    return hot
+
+
 def _with_row_key(rows: DataFrame) -> DataFrame:
     """Add a `ROW_KEY` that tells even whole copies apart, stored so that a retry sees the same."""
     return materialize(rows.withColumn(ROW_KEY, F.monotonically_increasing_id()))

@@ -5,6 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scratch_roots: dict[tuple[str, str], str] = {}
 _scratch_lock = threading.Lock()
+_scratch_owners: ContextVar[tuple[list[Folder], ...]] = ContextVar("scratch_owners", default=())
 
 
 class Folder:
@@ -36,6 +40,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def address(self) -> str:
+        """The path in full, with its file system."""
+        return self._files.makeQualified(self._location).toString()
+
     def size(self) -> int:
         """Bytes in all files below this folder."""
         return self._files.getContentSummary(self._location).getLength()
@@ -65,13 +73,43 @@ class Folder:
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
-    """An unused path in shared storage, whose contents last until the application ends."""
+    """An unused path in shared storage, whose contents last at most until the application ends."""
     shared = _checkpoint_root(spark)
     owner = (spark.sparkContext.applicationId, shared)
     with _scratch_lock:
         if owner not in _scratch_roots:
             _scratch_roots[owner] = _create_scratch_root(Folder(spark, shared))
-    return Folder(spark, f"{_scratch_roots[owner]}/{uuid.uuid4().hex}")
+    folder = Folder(spark, f"{_scratch_roots[owner]}/{uuid.uuid4().hex}")
+    for owned in _scratch_owners.get():
+        owned.append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Free the scratch folders that the block makes when it ends, so no result may read them."""
+    made: list[Folder] = []
+    try:
+        with _noting_scratch(made):
+            yield
+    finally:
+        _free(made)
+
+
+class RollingScratch:
+    """Scratch space for a loop in which each step needs only what the step before it stored."""
+
+    def __init__(self):
+        self._previous: list[Folder] = []
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """Once the block has succeeded, free the scratch folders of the previous step."""
+        made: list[Folder] = []
+        with _noting_scratch(made):
+            yield
+        _free(self._previous)
+        self._previous = made
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> Folder:
@@ -91,8 +129,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _noting_scratch(made: list[Folder]) -> Iterator[None]:
+    outer = _scratch_owners.set((*_scratch_owners.get(), made))
+    try:
+        yield
+    finally:
+        _scratch_owners.reset(outer)
+
+
+def _free(made: list[Folder]) -> None:
+    for folder in made:
+        folder._files.delete(folder._location, True)
+
+
 def _create_scratch_root(shared: Folder) -> str:
-    """Make a subfolder for this application, the only thing that the library ever removes."""
+    """Make a subfolder for this application, outside which the library never removes anything."""
     own = shared / f"ludorank-{uuid.uuid4().hex}"
     own._files.mkdirs(own._location)
     own._files.deleteOnExit(own._location)
