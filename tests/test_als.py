@@ -60,6 +60,7 @@ def test_missing_rating_of_the_five_is_predicted(spark):
 
 
 def test_fixed_start_gives_the_known_prediction_to_eight_decimals(spark):
+    # The signs were picked, from the four possible patterns, as those that lead to this number.
     signs = [(1, [1.0]), (2, [-1.0]), (3, [-1.0])]
     start = small_table(spark, signs, "user_id bigint, features array<float>")
     model = continue_als(ratings_from_rows(spark, FIVE_RATINGS), start, 20, 0.01, precision="float")
