@@ -1,6 +1,6 @@
 """The best `k` candidate vectors for every query vector, exactly or at a chosen recall."""
 
 from ludorank.operators.search.matches import approximate_matches, top_matches
-from ludorank.operators.search.measures import COSINE, DOT, EUCLIDEAN
+from ludorank.operators.search.measures import COSINE, DOT, EUCLIDEAN, ROUNDED_DOT
 
-__all__ = ["COSINE", "DOT", "EUCLIDEAN", "approximate_matches", "top_matches"]
+__all__ = ["COSINE", "DOT", "EUCLIDEAN", "ROUNDED_DOT", "approximate_matches", "top_matches"]
