@@ -76,6 +76,14 @@ def row_chunks(n_rows: int, width: int) -> Iterator[slice]:
     return (slice(start, start + height) for start in range(0, n_rows, height))
 
 
+def runs_within(sizes: np.ndarray, budget: int) -> Iterator[slice]:
+    """Cut a list into runs whose sizes add up to `budget` at most; a larger entry stands alone."""
+    ends, start = np.cumsum(sizes, dtype=np.int64), 0
+    while start < len(sizes):
+        fitting = int(np.searchsorted(ends, ends[start] - sizes[start] + budget, "right"))
+        yield slice(start, start := max(fitting, start + 1))
+
+
 def _offsets(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
 

@@ -48,12 +48,21 @@ def test_long_chain_is_one_component(spark, tmp_path):
 def test_neighbours_stay_exact_when_items_are_sliced_and_users_set_aside(
     spark, awkward_dir, monkeypatch
 ):
-    monkeypatch.setattr(co_ratings, "PRODUCTS_PER_BLOCK", 600)
-    monkeypatch.setattr(co_ratings, "ITEMS_PER_LIST", 6)
+    monkeypatch.setattr(co_ratings, "RATINGS_PER_BLOCK", 90)
+    monkeypatch.setattr(co_ratings, "PRODUCTS_PER_CHUNK", 20)
+    monkeypatch.setattr(co_ratings, "EXTREME_ACTIVITY", 6)
     expected = run_sql(duckdb_statement("item_neighbours_by_ratings"), awkward_dir)
     assert_same_table(plans.similar_items_by_ratings(spark, awkward_dir), expected)
 
 
+def test_neighbours_shuffle_each_rating_once_per_block_and_not_per_pair(spark):
+    ratings = spark.range(3_000).selectExpr(
+        "id % 10 user_id", "id DIV 10 item_id", "id DIV 1000 block", "1 weight", "1 n_slices"
+    )
+    shuffled = co_ratings.lists_by_tile(ratings, []).selectExpr("sum(size(entries))").first()[0]
+    assert shuffled == 3 * 3_000
+
+
 def test_items_lie_nearest_to_their_own_cluster(spark, data_dir):
     vectors = plain.vectors_by_id(stored_rows(data_dir, "item_factors"), "item_id")
     rows = rows_of(plans.cluster_items_by_factors(spark, data_dir))
