@@ -1,7 +1,8 @@
 """Strict XML reading on top of `from_xml`.
 
 On its own, `from_xml` ignores whatever follows the root element, does not tell the root's name,
-and matches element names without regard to case. Two rewrites of the text close those gaps.
+matches names without regard to case, knows no declared entities, and returns markup as part of an
+element's text. Rewriting the text first closes those gaps. External entities are never fetched.
 """
 
 from __future__ import annotations
@@ -33,21 +34,90 @@ _WHOLE_DOCUMENT = (
 # Text of any other shape leaves all groups empty and with them the root's name.
 _RENAMED_ROOT = '$1<whole.$2 root_element="$2"$3>$4</whole.$2>'
 
+_LITERAL = r"(?><!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>)"
+_NAME = r"[^\s=<>/!?][^\s=<>/]*+"
+_VALUE = r"""\s*+=\s*+(?:"[^"]*+"|'[^']*+')"""
+_ENTITY = r"""<!ENTITY\s++([^\s%"'<>\\]++)\s++("[^"]*+"|'[^']*+')\s*+>"""
+_INNER = "element.inside.text."
+
+# Entities nested deeper, or growing a document beyond this, stay unresolved and so make it bad.
+MAX_ENTITY_DEPTH = 8
+MAX_EXPANDED_BYTES = 1 << 26
+
 
 def parse_document(text: Column, fields: str) -> Column:
     """Read XML into a struct with the root's children `fields` (DDL) and its name.
 
-    Fields whose names start with an underscore are attributes.
+    Fields whose names start with an underscore are attributes. Elements of the type `array<string>`
+    are read for their text; pass them to `element_text`.
     """
-    elements = "|".join(re.findall(r"\b([a-z]\w*):", fields))
-    if elements:
-        other_case = rf"(</?)(?!(?:{elements})[\s/>])((?i:{elements})[\s/>])"
-        text = F.regexp_replace(text, other_case, "$1other.$2")
+    elements = "|".join(re.findall(r"\b([a-z]\w*):", fields)) or "(?!)"
+    attributes = "|".join(re.findall(r"\b_(\w+):", fields)) or "(?!)"
+    texts = "|".join(re.findall(r"\b([a-z]\w*): array<string>", fields)) or "(?!)"
+    other_element = rf"(?!(?:{elements})[\s/>])(?i:{elements})(?=[\s/>])"
+    other_attribute = rf"(?!(?:{attributes})\s*+=)(?i:{attributes}|{ROOT_NAME[1:]})(?=\s*+=)"
+    opens_text = rf"(?:{texts}){_ATTRIBUTES}>"
+    unusual = rf"<(?:{other_element}|!ENTITY|{opens_text}[^<]*+<(?!/))|\s{other_attribute}"
+
+    def straightened(xml: Column) -> Column:
+        renamed = _rename(_expand_entities(xml), other_element, other_attribute)
+        return F.when(xml.rlike(unusual), _mark_inner_tags(renamed, texts)).otherwise(xml)
+
+    # As the argument of a lambda, the text is computed once however often it is used.
+    text = F.transform(F.array(text), straightened)[0]
     schema = ", ".join(filter(None, [fields, f"{ROOT_NAME}: string", f"{CORRUPT}: string"]))
     whole = F.regexp_replace(text, _WHOLE_DOCUMENT, _RENAMED_ROOT)
     return F.from_xml(whole, f"struct<{schema}>", READ_OPTIONS)
 
 
+def element_text(elements: Column) -> Column:
+    """All text in some elements of a parsed document, including that of elements inside them."""
+    return F.regexp_replace(F.concat_ws("", elements), rf"</?{re.escape(_INNER)}[^>]*+>", "")
+
+
 def root_name(document: Column) -> Column:
     """The name of a parsed document's root; null if the text was null or not well-formed."""
     return F.when(document[CORRUPT].isNull() & (document[ROOT_NAME] != ""), document[ROOT_NAME])
+
+
+def _expand_entities(xml: Column) -> Column:
+    """Put the text of each entity that the document type declares in place of its references."""
+    prolog = F.regexp_extract(xml, rf"(?s)\A{_FILLER}({_DOCTYPE})", 1)
+    uncommented = F.regexp_replace(prolog, f"(?s){_LITERAL}", "")
+    declarations = F.regexp_extract_all(uncommented, F.lit(_ENTITY), 0)
+
+    def expand(text: Column, declaration: Column) -> Column:
+        name, quoted = (F.regexp_extract(declaration, _ENTITY, group) for group in (1, 2))
+        value = quoted.substr(F.lit(2), F.length(quoted) - 2)
+        # Plain text may land in an attribute, which its quotes must not end.
+        unquoted = F.regexp_replace(F.regexp_replace(value, '"', "&quot;"), "'", "&apos;")
+        value = F.when(value.contains("<"), value).otherwise(unquoted)
+        reference = F.concat(F.lit(r"&\Q"), name, F.lit(r"\E;"))
+        next_reference = F.format_string(
+            rf"(?s)\G((?:[^<&]++|{_LITERAL}|(?!%1$s).)*+)%1$s", reference
+        )
+        replacement = F.concat(F.lit("$1"), F.regexp_replace(value, r"[\\$]", r"\\$0"))
+        growth = F.regexp_count(text, reference).cast("bigint") * F.octet_length(value)
+        fits = F.octet_length(text) + growth <= MAX_EXPANDED_BYTES
+        return F.when(fits, F.regexp_replace(text, next_reference, replacement))
+
+    passes = F.flatten(F.array_repeat(declarations, MAX_ENTITY_DEPTH))
+    content = F.regexp_replace(xml, rf"(?s)\A({_FILLER})(?=<!DOCTYPE){_DOCTYPE}", "$1")
+    expanded = F.when(F.size(declarations) > 0, F.aggregate(passes, content, expand))
+    return F.coalesce(expanded, xml)
+
+
+def _rename(xml: Column, element: str, attribute: str) -> Column:
+    """Double the names that match the patterns, so that no field is taken for them."""
+    xml = F.regexp_replace(xml, rf"(?s)({_LITERAL})|(</?)({element})", "$1$2$3$3")
+    in_tag = rf"(?:<{_NAME}|\G(?<=[\"']))(?:\s++(?!{attribute}){_NAME}{_VALUE})*+\s++"
+    return F.regexp_replace(
+        xml, rf"(?s)({_LITERAL})|({in_tag})({attribute})({_VALUE})", "$1$2$3$3$4"
+    )
+
+
+def _mark_inner_tags(xml: Column, texts: str) -> Column:
+    """Tell the tags inside text elements apart from escaped text that only looks like tags."""
+    before = rf"(?:<(?:{texts}){_ATTRIBUTES}>|\G(?!\A))(?:[^<]++|{_LITERAL})*+</?"
+    inner_tag = rf"(?s)({before})(?!(?:{texts})[\s/>])({_NAME}){_ATTRIBUTES}(/?>)"
+    return F.regexp_replace(xml, inner_tag, f"$1{_INNER}$2$3")

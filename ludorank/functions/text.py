@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 
 from pyspark.sql import Column
@@ -10,9 +11,27 @@ from pyspark.sql import functions as F
 INTEGER = r"\A[+-]?[0-9]++\z"
 NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
+# The code points that Unicode 14.0 to 15.1 assigned outside category C. Java 17 knows none of them
+# and Java 21 not all, so sparing them pins "unassigned" to Unicode 15.1 on both.
+ASSIGNED_SINCE_UNICODE_13 = """
+    061D 0870-088E 0898-089F 08B5 08C8-08D2 0C3C 0C5D 0CDD 0CF3 0ECE 170D 1715 171F 180F
+    1AC1-1ACE 1B4C 1B7D-1B7E 1DFA 20C0 2C2F 2C5F 2E53-2E5D 2FFC-2FFF 31EF 9FFD-9FFF A7C0-A7C1
+    A7D0-A7D1 A7D3 A7D5-A7D9 A7F2-A7F4 FBC2 FD40-FD4F FDCF FDFE-FDFF 10570-1057A 1057C-1058A
+    1058C-10592 10594-10595 10597-105A1 105A3-105B1 105B3-105B9 105BB-105BC 10780-10785
+    10787-107B0 107B2-107BA 10EFD-10EFF 10F70-10F89 11070-11075 110C2 1123F-11241 116B9
+    11740-11746 11AB0-11ABF 11B00-11B09 11F00-11F10 11F12-11F3A 11F3E-11F59 12F90-12FF2 1342F
+    13440-13455 16A70-16ABE 16AC0-16AC9 1AFF0-1AFF3 1AFF5-1AFFB 1AFFD-1AFFE 1B11F-1B122 1B132
+    1B155 1CF00-1CF2D 1CF30-1CF46 1CF50-1CFC3 1D1E9-1D1EA 1D2C0-1D2D3 1DF00-1DF1E 1DF25-1DF2A
+    1E030-1E06D 1E08F 1E290-1E2AE 1E4D0-1E4F9 1E7E0-1E7E6 1E7E8-1E7EB 1E7ED-1E7EE 1E7F0-1E7FE
+    1F6DC-1F6DF 1F774-1F776 1F77B-1F77F 1F7D9 1F7F0 1F979 1F9CC 1FA75-1FA77 1FA7B-1FA7C
+    1FA87-1FA88 1FAA9-1FAAF 1FAB7-1FABD 1FABF 1FAC3-1FAC5 1FACE-1FACF 1FAD7-1FADB 1FAE0-1FAE8
+    1FAF0-1FAF8 2A6DE-2A6DF 2B735-2B739 2EBF0-2EE5D 31350-323AF
+"""
+_NEWER = re.sub(r"\s*(\w+)\s*", r"\\x{\1}", ASSIGNED_SINCE_UNICODE_13)
+
 # What the service puts into bodies that an XML parser rejects, in the order of removal.
 LEADING_DOTS = r"^\.+"
-UNPRINTABLE = r"\p{C}"
+UNPRINTABLE = rf"[\p{{C}}&&[^{_NEWER}]]"
 
 FLOAT_DIGITS = 9
 
@@ -43,7 +62,7 @@ def strip_leading_dots(body: Column) -> Column:
 
 
 def strip_unprintable(body: Column) -> Column:
-    """Remove all of Unicode category C, which includes tabs, line breaks and byte order marks."""
+    """Remove category C of Unicode 15.1, which includes tabs, line breaks and byte order marks."""
     return F.regexp_replace(body, UNPRINTABLE, "")
 
 

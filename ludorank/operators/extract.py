@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ludorank.functions.markup import parse_document, root_name
+from ludorank.functions.markup import element_text, parse_document, root_name
 from ludorank.functions.text import (
     clean_payload,
     finite_or_null,
@@ -58,8 +58,8 @@ def _catalog_entry(item: Column) -> Column:
         or_empty(item["_type"]).alias("item_type"),
         F.when(item["name"].isNotNull(), or_empty(item["name"][0]["_value"])).alias("item_name"),
         or_empty(item["yearpublished"]["_value"]).alias("year_published"),
-        F.concat_ws("", item["image"]).alias("image"),
-        F.concat_ws("", item["thumbnail"]).alias("thumbnail"),
+        element_text(item["image"]).alias("image"),
+        element_text(item["thumbnail"]).alias("thumbnail"),
         F.when(total == "", 0).otherwise(parse_integer(total, "int")).alias("ratings_count"),
     )
 

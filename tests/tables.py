@@ -77,6 +77,36 @@ def event(user, item_id, rating, **changes):
     return json.dumps(fields | changes)
 
 
+def unusual_bodies():
+    """Rare but legal XML, and near misses of it, by what is special about each."""
+
+    def declaring(entities, *items):
+        return f"<!DOCTYPE items [{entities}]><items>{''.join(items)}</items>"
+
+    nested = """<!ENTITY a "O'&b;"><!ENTITY b '$1\\ "x"'><!ENTITY a "late"><!ENTITY n "<name/>">"""
+    laughs = "".join(f'<!ENTITY e{at} "{f"&e{at + 1};" * 900}">' for at in range(4))
+    wrong_case = """<comment Username="Z" rating="4" VALUE='q' note=" Value='kept'/>"/>"""
+    return {
+        "new emoji": document(item(1, comment("amy", 1), comment("amy\U0001fae0", 2))),
+        "id in capitals": document('<item type="boardgame" ID="8"><name/></item>'),
+        "attributes in capitals": document(item(2, wrong_case, comment("a ID='1'", 5))),
+        "entities": declaring(
+            nested, item(3, comment("&a;", 6), inner="&n;<image><![CDATA[&a;]]>&amp;a;&b;</image>")
+        ),
+        "external entity": declaring('<!ENTITY x SYSTEM "x.txt">', item(4, inner="<name/>&x;")),
+        "exploding entities": declaring(laughs + '<!ENTITY e4 "ha">', item(4, inner="&e0;")),
+        "root attribute": f'<items root_element="x" ROOT_ELEMENT="">{item(5)}</items>',
+        "markup in text": document(
+            item(6, inner='<name/><image>a<b k=">">x<i/></b>c</image><image>&lt;b&gt;</image>')
+        ),
+        "names in literal text": document(
+            item(7, inner='<name/><image><![CDATA[<Name ID="1">]]></image>')
+        ),
+        "unclosed markup in text": document(item(8, inner="<name/><image>a<b>c</image>")),
+        "rating beyond 32 bits": document(item(9, comment("amy", "1e39"))),
+    }
+
+
 def awkward_tables():
     """Small tables with nulls, repeats, 64-bit ids, broken texts and hot keys."""
     draw = random.Random(5)
