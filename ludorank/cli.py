@@ -57,7 +57,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_options(command: argparse.ArgumentParser, signature: inspect.Signature) -> None:
-    command.add_argument("--data", dest="data_dir", required=True, help="folder of input tables")
+    command.add_argument(
+        "--data", dest="data_dir", required=True, help="folder or JDBC address of the input tables"
+    )
     if "out_dir" in signature.parameters:
         command.add_argument("--out", dest="out_dir", required=True, help="folder for outputs")
     command.add_argument("--result", help="folder in which to store the returned rows")

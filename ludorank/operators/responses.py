@@ -13,11 +13,16 @@ from ludorank.functions.text import (
     strip_unprintable,
 )
 from ludorank.functions.urls import requested_ids, requested_page
-from ludorank.operators.ordering import largest_id, last_per_key, number_rows
+from ludorank.operators.ordering import last_per_key, number_rows
 from ludorank.operators.sizing import use_all_cores
 
 HTTP_OK = 200
 
+# A raw table that outcomes are landed in. Rows that came another way lack the attempt's columns.
+LANDED_SCHEMA = (
+    "raw_id bigint, fetch_id bigint, url string, status string, body string, finished_at timestamp"
+)
+
 
 def is_ok_response() -> Column:
     """Whether a raw response succeeded. Its status is text, because it may be an error message."""
@@ -43,16 +48,15 @@ def outcomes_as_responses(outcomes: DataFrame) -> DataFrame:
     ).dropDuplicates(["fetch_id"])
 
 
-def with_fetch_id(raw: DataFrame) -> DataFrame:
-    """Raw responses with the `fetch_id` that landed them, null where none is recorded."""
-    fetch_id = F.col("fetch_id") if "fetch_id" in raw.columns else F.lit(None).cast("bigint")
-    return raw.select("raw_id", fetch_id.alias("fetch_id"), "url", "status", "body")
+def land_responses(landed: DataFrame, outcomes: DataFrame, last_raw_id: int) -> DataFrame:
+    """Rows of `LANDED_SCHEMA` for the attempts whose `fetch_id` is not among those `landed`.
 
-
-def land_responses(stored: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The rows to append for the attempts that `stored` lacks, with the next free `raw_id`s."""
-    fresh = outcomes_as_responses(outcomes).join(stored.select("fetch_id"), "fetch_id", "left_anti")
-    return with_fetch_id(number_rows(fresh, ["fetch_id"], "raw_id", largest_id(stored, "raw_id")))
+    Only ids are sorted to number them; bodies are shuffled once.
+    """
+    fresh = outcomes.select("fetch_id").distinct().join(landed, "fetch_id", "left_anti")
+    numbered = number_rows(fresh, ["fetch_id"], "raw_id", last_raw_id)
+    attempts = outcomes_as_responses(outcomes)
+    return attempts.join(numbered, "fetch_id").select("raw_id", *attempts.columns)
 
 
 def cleaned_payloads(raw: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -11,32 +13,46 @@ from ludorank.operators.model import ITEM, OPPOSITE, USER, FactorModel
 from ludorank.operators.ratings import PAIR
 from ludorank.operators.scoring import predict_ratings
 from ludorank.operators.skew import lookup
-from ludorank.sources.folders import materialize
+from ludorank.sources.folders import materialize, scratch_folder
+
+RATINGS_PER_BUCKET = 2_000_000
+
+
+class BucketedRatings:
+    """Ratings stored in hash buckets of one id, so that a few ids are read without a full scan."""
+
+    def __init__(self, ratings: DataFrame, key: str):
+        spark, n_buckets = ratings.sparkSession, ratings.count() // RATINGS_PER_BUCKET + 1
+        self._key = key
+        self._bucket = F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int").alias("bucket")
+        rows, path = ratings.select("*", self._bucket), scratch_folder(spark).path
+        # Rebalancing splits the bucket of a hot id over several tasks.
+        rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+        self._rows = spark.read.schema(rows.schema).parquet(path)
+
+    def of(self, ids: DataFrame) -> DataFrame:
+        """All ratings of some distinct ids."""
+        buckets = [row.bucket for row in ids.select(self._bucket).distinct().collect()]
+        nearby = self._rows.where(F.col("bucket").isin(buckets)).drop("bucket")
+        return lookup(nearby, ids, [self._key], spread_by=PAIR, how="left_semi")
 
 
 def refresh_model(
-    model: FactorModel, history: DataFrame, news: DataFrame, reg: float
+    model: FactorModel, histories: Mapping[str, DataFrame], reg: float
 ) -> FactorModel:
-    """Refit the users that occur in `news`, then its items, and keep all other vectors.
+    """Refit some users, then some items, and keep all other vectors.
 
-    Each is solved from all its events in `history`, the latest per pair, so the work follows the
-    ids that changed and not the size of the model. Ids that are new to the model gain a vector.
+    `histories` has, for each id column, all events of the ids to refit; the latest per pair counts.
+    The work thus follows the ids that changed. Ids that are new to the model gain a vector.
     """
     for key in (USER, ITEM):
-        touched = news.select(key).distinct()
-        theirs = lookup(history, touched, [key], spread_by=[*PAIR, "event_no"], how="left_semi")
-        refitted = fold_in(latest_per_pair(theirs), model.vectors(OPPOSITE[key]), reg)
+        refitted = fold_in(latest_per_pair(histories[key]), model.vectors(OPPOSITE[key]), reg)
         refitted = refitted.select(key, F.col("features").cast("array<float>"))
         untouched = model.vectors(key).join(refitted, key, "left_anti")
         model = model.with_side(key, untouched.union(refitted))
     return model
 
 
-def unseen_ratings(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """The latest event of each pair that `stored` lacks, since a model may have learnt those."""
-    return materialize(latest_per_pair(events).join(stored, PAIR, "left_anti"))
-
-
 def compare_models(
     serving: FactorModel, candidate: FactorModel, tests: DataFrame, cold_guess: float
 ) -> Row:

@@ -21,6 +21,7 @@ from ludorank.plans.database import (
     database_replace_ratings,
     database_scan_ratings,
 )
+from ludorank.plans.database_chain import database_raw_to_model
 from ludorank.plans.end_to_end import raw_to_recommendations
 from ludorank.plans.exchange import (
     export_rate_events,
@@ -90,6 +91,7 @@ from ludorank.plans.training import (
 from ludorank.plans.tuning import (
     assign_folds,
     cross_validate_regularization,
+    files_to_tuned_model,
     out_of_fold_predictions,
     select_model_on_later_ratings,
     train_tune_and_predict,
@@ -120,6 +122,7 @@ __all__ = [
     "database_append_responses",
     "database_replace_catalog",
     "database_replace_ratings",
+    "database_raw_to_model",
     "export_rate_events",
     "import_rate_events",
     "read_rating_lines",
@@ -145,6 +148,7 @@ __all__ = [
     "cross_validate_regularization",
     "out_of_fold_predictions",
     "train_tune_and_predict",
+    "files_to_tuned_model",
     "select_model_on_later_ratings",
     "lookup_user_ids",
     "predict_requested_ratings",

@@ -1,14 +1,19 @@
-"""Tables in a SQL database, read in parallel and changed in one transaction."""
+"""Tables in a SQL database, read in parallel and changed in one transaction.
+
+A storage engine without transactions, such as MyISAM, cannot undo a change. There, a failure in the
+last step, which moves rows that are already loaded and counted, can leave a table half written.
+"""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
 from ludorank.sources.folders import materialize
 
@@ -16,6 +21,19 @@ CONNECTIONS = 8
 STAGING_ATTEMPTS = 3
 TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000"}
 
+# Other names that a column may have in an existing table. Case and underscores never matter.
+OTHER_NAMES = {
+    "raw_id": ["id"],
+    "rating_id": ["item_rating_id", "id"],
+    "item_type": ["type"],
+    "item_name": ["name"],
+}
+
+
+def is_database(source: str) -> bool:
+    """Whether a source of tables is a JDBC address rather than a folder."""
+    return str(source).startswith("jdbc:")
+
 
 class DatabaseTable:
     """The table `name` at the JDBC address `url`.
@@ -46,13 +64,38 @@ class DatabaseTable:
             utilities = self._sql.execution.datasources.jdbc.JdbcUtils
             return utilities.tableExists(connection, self._options())
 
-    def read(self, split_by: str) -> DataFrame:
+    def beside(self, suffix: str) -> DatabaseTable:
+        """The table of the same database whose name is this one's with a suffix."""
+        name = f"{self._name}_{suffix}"
+        return DatabaseTable(self._spark, self._url, name, self._properties, self._connections)
+
+    def column_names(self) -> list[str]:
+        """The names of the stored columns, in lower case."""
+        return [name.lower() for name in self._load(self._name).columns]
+
+    def snapshot(self, schema: str) -> DataFrame:
+        """The columns of `schema` under their names and types, copied once to scratch space.
+
+        A job may then scan them often without loading the database or seeing it change.
+        """
+        fields = StructType.fromDDL(schema)
+        stored = self._stored_names(fields.names)
+        typed = (F.col(name).cast(field.dataType) for name, field in zip(stored, fields))
+        return materialize(self.read().select(*typed).toDF(*fields.names))
+
+    def read(self, split_by: str | None = None) -> DataFrame:
         """All rows, in ranges of the integer column `split_by` that hold about equally many.
 
         The ranges come from quantiles of that column, because equal widths would put nearly
         everything in one task when ids have wide gaps. Filters and projections are pushed down.
+        By default the first integer column is used; a table without one is read by a single task.
         """
-        column = self._stored_columns()[split_by.lower()]
+        fields = self._load(self._name).schema
+        integers = (field.name for field in fields if isinstance(field.dataType, IntegralType))
+        split_by = self._stored_names([split_by])[0] if split_by else next(integers, None)
+        if split_by is None:
+            return self._load(self._name)
+        column = self._dialect.quoteIdentifier(split_by)
         extent = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self._name}) extent"
         low, high = self._load(extent).first()
         if low == high or self._connections == 1:
@@ -73,27 +116,42 @@ class DatabaseTable:
         ]
         return self._load(self._name, predicates=ranges)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add all of `rows` or none, creating the table if it is absent."""
-        self._write(rows, clear=False)
+    def append(self, rows: DataFrame, **companions: DataFrame) -> None:
+        """Add all of `rows` or none, creating the table if it is absent.
+
+        `companions` are added in the same transaction to the tables `beside` it with those
+        suffixes.
+        """
+        further = {self.beside(suffix): more for suffix, more in companions.items()}
+        self._write({self: rows} | further, clear=False)
 
     def replace(self, rows: DataFrame) -> None:
         """Swap the contents for `rows`, keeping the table's definition or creating it if absent."""
-        self._write(rows, clear=True)
+        self._write({self: rows}, clear=True)
 
-    def _write(self, rows: DataFrame, clear: bool) -> None:
-        staging = self._stage(materialize(rows))
-        if not self.exists():
-            self._execute(self._rename_statement(staging))
+    def _write(self, changes: dict[DatabaseTable, DataFrame], clear: bool) -> None:
+        if len(changes) == 1 and not self.exists():
+            self._create(changes[self])
             return
-        try:
-            stored = self._stored_columns()
-            targets = ", ".join(stored[name.lower()] for name in rows.columns)
-            sources = ", ".join(map(self._dialect.quoteIdentifier, rows.columns))
-            insert = f"INSERT INTO {self._name} ({targets}) SELECT {sources} FROM {staging}"
-            self._execute(*([f"DELETE FROM {self._name}"] if clear else []), insert)
-        finally:
-            self._execute(f"DROP TABLE {staging}")
+        with ExitStack() as cleanup:
+            statements = [f"DELETE FROM {self._name}"] if clear else []
+            for table, rows in changes.items():
+                if not table.exists():
+                    table._create(rows.limit(0))
+                staging = table._stage(rows)
+                cleanup.callback(self._execute, f"DROP TABLE {staging}")
+                statements.append(table._insert_statement(staging, rows.columns))
+            self._execute(*statements)
+
+    def _create(self, rows: DataFrame) -> None:
+        self._execute(self._rename_statement(self._stage(rows)))
+
+    def _insert_statement(self, staging: str, columns: list[str]) -> str:
+        targets, sources = (
+            ", ".join(map(self._dialect.quoteIdentifier, names))
+            for names in (self._stored_names(columns), columns)
+        )
+        return f"INSERT INTO {self._name} ({targets}) SELECT {sources} FROM {staging}"
 
     def _stage(self, rows: DataFrame) -> str:
         """Load `rows` in parallel into a new table and return its name.
@@ -101,6 +159,7 @@ class DatabaseTable:
         A task whose executor is lost just after committing runs again and doubles its rows. The
         count shows that, and the load starts over.
         """
+        rows = materialize(rows)
         expected = rows.count()
         for _ in range(STAGING_ATTEMPTS):
             staging = f"{self._name}_{uuid.uuid4().hex[:8]}"
@@ -122,10 +181,17 @@ class DatabaseTable:
     def _load(self, table: str, **partitioning) -> DataFrame:
         return self._spark.read.jdbc(self._url, table, properties=self._properties, **partitioning)
 
-    def _stored_columns(self) -> dict[str, str]:
-        """The table's quoted column names, by their lower-case form."""
-        names = self._load(self._name).columns
-        return {name.lower(): self._dialect.quoteIdentifier(name) for name in names}
+    def _stored_names(self, names: list[str]) -> list[str]:
+        """What the table calls each of some columns."""
+        stored = {_plain(name): name for name in self._load(self._name).columns}
+
+        def find(name: str) -> str:
+            for spelling in map(_plain, [name, *OTHER_NAMES.get(name, [])]):
+                if spelling in stored:
+                    return stored[spelling]
+            raise ValueError(f"The table {self._name} has no column {name}")
+
+        return [find(name) for name in names]
 
     def _execute(self, *statements: str) -> None:
         with self._connect() as connection, closing(connection.createStatement()) as runner:
@@ -161,3 +227,7 @@ def embedded_database_url(spark: SparkSession) -> str:
     properties = spark._jvm.java.lang.System.getProperties()
     properties.setdefault("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     return f"jdbc:derby:memory:ludorank-{uuid.uuid4().hex};create=true"
+
+
+def _plain(name: str) -> str:
+    return name.lower().replace("_", "")

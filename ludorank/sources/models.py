@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ludorank.operators.model import FactorModel
 from ludorank.sources.folders import Folder
 from ludorank.sources.store import VersionedFolder
-from ludorank.sources.tables import FACTOR_TABLES, read_table
+from ludorank.sources.tables import FACTOR_TABLES, MODEL_FOLDER, read_table
 
 DESCRIPTION = "model.json"
 DICTIONARY = "user_dictionary"
@@ -29,12 +29,25 @@ class SavedModel(FactorModel):
     training: dict[str, Any]
     dictionary: DataFrame | None
 
+    def save(self, folder: Folder, **training: Any) -> None:
+        """Save the model with its dictionary, adding to the record of its training."""
+        save_model(self, folder, dictionary=self.dictionary, **self.training | training)
+
 
 def read_model(spark: SparkSession, data_dir: str) -> FactorModel:
     """The model in service: the two factor tables of a data folder."""
     return FactorModel.from_tables(*(read_table(spark, data_dir, name) for name in FACTOR_TABLES))
 
 
+def read_saved_model(spark: SparkSession, data_dir: str, out: Folder | None = None) -> SavedModel:
+    """The model in service with all that was saved with it, or the working copy that `out` has."""
+    for folder in filter(None, [out, Folder(spark, data_dir)]):
+        if VersionedFolder(folder / MODEL_FOLDER).exists():
+            return load_model(folder / MODEL_FOLDER)
+    model = read_model(spark, data_dir)
+    return SavedModel(model.users, model.items, model.rank, {}, None)
+
+
 def save_model(
     model: FactorModel,
     folder: Folder,

@@ -108,9 +108,9 @@ class Table(VersionedFolder):
         folder = Folder(self.folder.spark, self.paths()[0]) / f"{COMPANIONS}/{name}"
         return folder.spark.read.parquet(folder.path) if folder.exists() else None
 
-    def seed(self, initial: DataFrame) -> Table:
-        """Create the table from `initial` unless it exists."""
-        return self if self.exists() else self.replace(initial)
+    def seed(self, initial: DataFrame, **companions: DataFrame) -> Table:
+        """Create the table from `initial` and any `companions`, unless it exists."""
+        return self if self.exists() else self.replace(initial, **companions)
 
     def replace(self, rows: DataFrame, label: str = "", **companions: DataFrame) -> Table:
         """Replace all rows; `companions` are further tables that must change in the same step."""

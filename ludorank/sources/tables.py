@@ -6,10 +6,12 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ludorank.sources.database import DatabaseTable, is_database
 from ludorank.sources.folders import Folder
-from ludorank.sources.store import VersionedFolder
+from ludorank.sources.store import Table, VersionedFolder
 
 SCHEMAS = {
     "raw_responses": "raw_id bigint, url string, status string, body string",
@@ -36,27 +38,52 @@ MODEL_FOLDER = "model"
 FACTOR_TABLES = ("user_factors", "item_factors")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema.
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, schema: str | None = None
+) -> DataFrame:
+    """Read one input table with its declared schema, or with a wider one that it may not fill.
 
     What a job has published in `data_dir` wins over the plain `<name>.parquet`, so the output
-    folder of one job can be the data folder of the next.
+    folder of one job can be the data folder of the next. A JDBC address in place of a folder stands
+    for the tables of that database.
     """
-    in_model = name in FACTOR_TABLES
-    published = VersionedFolder(Folder(spark, data_dir) / (MODEL_FOLDER if in_model else name))
-    if published.exists():
-        paths = [f"{path}/{name}" if in_model else path for path in published.paths()]
-    else:
-        paths = [f"{data_dir}/{name}.parquet"]
-    return spark.read.schema(SCHEMAS[name]).parquet(*paths)
+    schema = schema or SCHEMAS[name]
+    if is_database(data_dir):
+        return DatabaseTable(spark, data_dir, name).snapshot(schema)
+    return spark.read.schema(schema).parquet(*_paths_of(spark, data_dir, name))
 
 
-def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table_or_empty(
+    spark: SparkSession, data_dir: str, name: str, schema: str | None = None
+) -> DataFrame:
     """`read_table` for a table that has no rows until something is first stored in it."""
-    folder = Folder(spark, data_dir)
-    if folder.exists() and not {name, f"{name}.parquet"} & set(folder.names()):
-        return small_table(spark, [], SCHEMAS[name])
-    return read_table(spark, data_dir, name)
+    if is_database(data_dir):
+        is_absent = not DatabaseTable(spark, data_dir, name).exists()
+    else:
+        folder = Folder(spark, data_dir)
+        is_absent = folder.exists() and not {name, f"{name}.parquet"} & set(folder.names())
+    if is_absent:
+        return small_table(spark, [], schema or SCHEMAS[name])
+    return read_table(spark, data_dir, name, schema)
+
+
+def read_companion(spark: SparkSession, data_dir: str, table: str, name: str) -> DataFrame | None:
+    """What a job published together with an input table, if there is anything of that name."""
+    if is_database(data_dir):
+        return None
+    published = Table(Folder(spark, data_dir) / table)
+    return published.companion(name) if published.exists() else None
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A short text that changes when a table does. Files are only listed; a database is read."""
+    if is_database(data_dir):
+        parts = DatabaseTable(spark, data_dir, name).read()
+    else:
+        files = spark.read.load(_paths_of(spark, data_dir, name), format="binaryFile")
+        parts = files.select("path", "length", "modificationTime")
+    count, checksum = parts.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38)"))).first()
+    return f"{count}:{checksum}"
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
@@ -69,3 +96,11 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
 def ratings_from_rows(spark: SparkSession, rows: Sequence[tuple[int, int, float]]) -> DataFrame:
     """Literal `(user_id, item_id, rating)` triples, to train on or to score."""
     return small_table(spark, rows, "user_id bigint, item_id bigint, rating double")
+
+
+def _paths_of(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    in_model = name in FACTOR_TABLES
+    published = VersionedFolder(Folder(spark, data_dir) / (MODEL_FOLDER if in_model else name))
+    if not published.exists():
+        return [f"{data_dir}/{name}.parquet"]
+    return [f"{path}/{name}" if in_model else path for path in published.paths()]

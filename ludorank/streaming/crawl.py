@@ -3,27 +3,39 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ludorank.operators.catalog import CATALOG_COLUMNS, newest_items
+from ludorank.operators.events import exported_ratings, rate_events
 from ludorank.operators.extract import CATALOG, RATINGS, ParsedResponses, check_responses
 from ludorank.operators.ordering import largest_id, last_per_key
-from ludorank.operators.responses import hourly_health, outcomes_as_responses
+from ludorank.operators.ratings import PAIR
+from ludorank.operators.responses import LANDED_SCHEMA, hourly_health
+from ludorank.operators.skew import lookup
 from ludorank.operators.users import PARSED_ORDER, assign_user_ids, with_user_ids
+from ludorank.plans.crawl import land_in, working_raw_table
 from ludorank.plans.load import quarantine_of
+from ludorank.sources.files import read_lines
 from ludorank.sources.folders import output_folder
 from ludorank.sources.store import Table, UpsertTable
+from ludorank.sources.tables import read_table, small_table
 from ludorank.streaming.runner import BATCHES, Stream
 
 
 def stream_land_outcomes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
-    """Append each fetch attempt to `landed_responses` exactly once, however late a copy comes."""
+    """Append each fetch attempt to `raw_responses` exactly once, however late a copy comes.
+
+    Returns the landed attempts. Give the output folder to the parsing jobs as their data folder.
+    """
     out = output_folder(spark, out_dir)
-    stream, folder = Stream(out, "land_outcomes"), out / "landed_responses"
-    landed = outcomes_as_responses(stream.read(data_dir, "fetch_outcomes", batches))
-    stream.append_files(landed, folder, "parquet")
-    return spark.read.schema(landed.schema).parquet(folder.path)
+    stream = Stream(out, "land_outcomes")
+    table = Table(out / "raw_responses").seed(small_table(spark, [], LANDED_SCHEMA))
+    outcomes = stream.read(data_dir, "fetch_outcomes", batches)
+    stream.for_each_batch(outcomes, lambda batch, label: land_in(table, batch, label))
+    raw = read_table(spark, out.path, "raw_responses", LANDED_SCHEMA)
+    return raw.where(F.col("fetch_id").isNotNull()).drop("raw_id")
 
 
 def stream_crawl_health(
@@ -82,3 +94,35 @@ def stream_load_ratings(
     stream.for_each_batch(check_responses(raw, RATINGS), apply)
     columns = [*PARSED_ORDER, "user_name", "user_id", "item_id", "rating", "comment"]
     return ratings.read().select(columns)
+
+
+def stream_outcomes_to_events(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = BATCHES
+) -> DataFrame:
+    """Land outcomes, parse them into catalogue and ratings, and export each new rating as an event.
+
+    `raw_responses` starts as a copy of the input table, and each stage follows the table that the
+    one before it writes. Events are appended to `crawled_event_feed`. Returns every parsed rating
+    with where its response came from, and how many exported lines equal it.
+    """
+    out = output_folder(spark, out_dir)
+    working_raw_table(spark, data_dir, out)
+    stream_land_outcomes(spark, data_dir, out.path, batches=batches)
+    stream_upsert_catalog(spark, out.path, out.path, batches=batches)
+    ratings = stream_load_ratings(spark, out.path, out.path, batches=batches)
+    stream, feed = Stream(out, "export_crawled_events"), out / "crawled_event_feed"
+    parsed = stream.read(out.path, "crawled_ratings", batches, ratings.schema.toDDL())
+    stream.append_files(rate_events(parsed), feed, "text")
+
+    origins = read_table(spark, out.path, "raw_responses", LANDED_SCHEMA).select(
+        F.when(F.col("fetch_id").isNull(), "stored").otherwise("fetched").alias("origin"),
+        F.coalesce("fetch_id", "raw_id").alias("origin_id"),
+        "raw_id",
+    )
+    event = [*PAIR, "rating"]
+    exported = exported_ratings(read_lines(spark, feed.path)).groupBy(event).count()
+    counted = lookup(ratings, exported, event, spread_by=PARSED_ORDER, how="left")
+    columns = ["origin", "origin_id", "rating_pos", "raw_id", "user_name", *event, "comment"]
+    return counted.join(origins, "raw_id").select(
+        *columns, F.zeroifnull("count").alias("n_exported")
+    )

@@ -10,11 +10,27 @@ from ludorank.operators.ordering import last_per_key, top_per_group
 from ludorank.operators.ratings import PAIR, current_ratings
 from ludorank.plans.inputs import stored_triples
 from ludorank.sources.files import read_lines
-from ludorank.sources.folders import output_folder
+from ludorank.sources.folders import Folder, output_folder
 from ludorank.sources.store import Table, UpsertTable
 from ludorank.streaming.runner import BATCHES, Stream
 
 
+class LiveRatings:
+    """The table `live_ratings`, which starts from the stored ratings and takes in parsed events."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, out: Folder):
+        self._quarantine = UpsertTable(out / "quarantine/streamed_events", events.once_each)
+        self.table = UpsertTable(out / "live_ratings", events.latest_per_pair)
+        stored = current_ratings(stored_triples(spark, data_dir))
+        self.table.stored.seed(events.as_earliest_events(stored))
+
+    def apply(self, parsed: DataFrame, label: str) -> None:
+        """Upsert the valid events of a micro-batch, and quarantine the others."""
+        self._quarantine.upsert(events.invalid_events(parsed), label)
+        posted = events.valid_events(parsed)
+        self.table.upsert(posted.withColumn("rating", F.col("rating").cast("float")), label)
+
+
 def stream_export_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
@@ -35,19 +51,10 @@ def stream_upsert_ratings(
     Invalid events go to `quarantine/streamed_events`.
     """
     out = output_folder(spark, out_dir)
-    stream = Stream(out, "upsert_ratings")
-    quarantine = UpsertTable(out / "quarantine/streamed_events", events.once_each)
-    live = UpsertTable(out / "live_ratings", events.latest_per_pair)
-    live.stored.seed(events.as_earliest_events(current_ratings(stored_triples(spark, data_dir))))
-
-    def apply(parsed: DataFrame, label: str) -> None:
-        quarantine.upsert(events.invalid_events(parsed), label)
-        posted = events.valid_events(parsed)
-        live.upsert(posted.withColumn("rating", F.col("rating").cast("float")), label)
-
+    stream, live = Stream(out, "upsert_ratings"), LiveRatings(spark, data_dir, out)
     log = stream.read(data_dir, "rate_event_log", batches)
-    stream.for_each_batch(events.parse_rate_events(log), apply)
-    return live.read().select(*PAIR, "rating", "event_no", "sent_at")
+    stream.for_each_batch(events.parse_rate_events(log), live.apply)
+    return live.table.read().select(*PAIR, "rating", "event_no", "sent_at")
 
 
 def stream_trending_items(

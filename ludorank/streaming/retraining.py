@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from ludorank.operators import events
 from ludorank.operators.als import REG, SEED
-from ludorank.operators.ratings import current_ratings
-from ludorank.operators.retraining import compare_models, refresh_model, unseen_ratings
+from ludorank.operators.parallel import concurrently
+from ludorank.operators.ratings import PAIR, current_ratings
+from ludorank.operators.retraining import BucketedRatings, compare_models, refresh_model
 from ludorank.operators.scoring import mean_rating
+from ludorank.operators.skew import lookup
 from ludorank.operators.tuning import fold_of_pair
 from ludorank.plans.inputs import stored_triples
-from ludorank.sources.folders import Folder, materialize, output_folder
-from ludorank.sources.models import load_model, read_model, save_model
+from ludorank.sources.folders import Folder, materialize, output_folder, temporary_scratch
+from ludorank.sources.models import load_model, read_saved_model
 from ludorank.sources.store import Table, VersionedFolder
 from ludorank.sources.tables import MODEL_FOLDER, small_table
-from ludorank.streaming.runner import BATCHES, Stream
+from ludorank.streaming.runner import BATCHES, Stream, batch_number
 
 DECISION_SCHEMA = (
     "batch_no int, n_events bigint, n_held_out bigint, serving_mse double, candidate_mse double, "
@@ -51,61 +53,72 @@ def stream_retrain_model(
     """Retrain as rate events arrive, and publish to `model` only what beats the model in service.
 
     Each micro-batch refits the users and items that have had events since the last publication.
-    The candidate and the model in service are then compared on all events so far for a fixed
-    share of the pairs, which is never trained on.
+    One in `hold_out_one_in` of its own pairs is held out, and the candidate and the model in
+    service are compared on those. A winner is fitted again with the held-out events before it is
+    published. After a loss, all events wait for the next candidate, so every valid event is trained
+    on.
 
     Returns `retraining_log`: per batch, both errors, the decision and the version then in service.
     """
     out = output_folder(spark, out_dir)
     if not VersionedFolder(out / MODEL_FOLDER).exists():
-        save_model(read_model(spark, data_dir), out / MODEL_FOLDER)
+        read_saved_model(spark, data_dir).save(out / MODEL_FOLDER)
     held_out = fold_of_pair(hold_out_one_in, seed) == 0
-    retrainer = _Retrainer(out, stored_triples(spark, data_dir), held_out, reg)
     stream = Stream(out, "retrain_model")
     log = stream.read(data_dir, "rate_event_log", batches)
-    stream.for_each_batch(events.distinct_valid_events(log), retrainer.take_batch)
+    with temporary_scratch():
+        retrainer = _Retrainer(out, stored_triples(spark, data_dir), held_out, reg)
+        stream.for_each_batch(events.distinct_valid_events(log), retrainer.take_batch)
     return retrainer.decisions.read()
 
 
 class _Retrainer:
     def __init__(self, out: Folder, triples: DataFrame, held_out: Column, reg: float):
         self.decisions = Table(out / "retraining_log")
+        self._spark = out.spark
         self._posted = Table(out / "retraining_events")
         self._model_folder = out / MODEL_FOLDER
-        self._stored = materialize(events.as_earliest_events(current_ratings(triples)))
-        self._cold_guess = mean_rating(self._stored) or 0.0
+        self._serving = load_model(self._model_folder)
+        stored = materialize(events.as_earliest_events(current_ratings(triples)))
+        self._stored = {key: BucketedRatings(stored, key) for key in PAIR}
+        self._cold_guess = mean_rating(stored) or 0.0
         self._held_out = held_out
         self._reg = reg
 
     def take_batch(self, batch: DataFrame, label: str) -> None:
         if self.decisions.has(label):
             return
-        batch_no = len(self.decisions.current()) + 1
+        batch_no = batch_number(label)
         self._posted.append(batch.withColumn("batch_no", F.lit(batch_no)), label)
         decision = self._decide(batch_no, batch.count())
-        self.decisions.append(small_table(batch.sparkSession, [decision], DECISION_SCHEMA), label)
+        self.decisions.append(small_table(self._spark, [decision], DECISION_SCHEMA), label)
 
     def _decide(self, batch_no: int, n_events: int) -> Decision:
-        serving = load_model(self._model_folder)
-        last = Decision(**serving.training.get("decision", {}))
+        last = Decision(**self._serving.training.get("decision", {}))
         if last.batch_no == batch_no:
             # The model was published, but a stop came before the log was written.
             return last
         posted = self._posted.read()
-        trainable = posted.where(~self._held_out)
-        history = self._stored.unionByName(trainable.drop("batch_no"))
-        news = trainable.where(F.col("batch_no") > last.batch_no)
-        candidate = refresh_model(serving, history, news, self._reg)
-        tests = unseen_ratings(posted.where(self._held_out), self._stored)
-        errors = compare_models(serving, candidate, tests, self._cold_guess)
+        news = posted.where(F.col("batch_no") > last.batch_no)
+        histories = concurrently(self._spark, lambda key: self._history(key, news, posted), PAIR)
+        is_test = self._held_out & F.col("batch_no").eqNullSafe(batch_no)
+        candidate, complete = concurrently(
+            self._spark,
+            lambda sides: refresh_model(self._serving, dict(zip(PAIR, sides)), self._reg),
+            [[history.where(~is_test) for history in histories], histories],
+        )
+        tests = materialize(events.latest_per_pair(posted.where(is_test)))
+        errors = compare_models(self._serving, candidate, tests, self._cold_guess)
         wins = errors.n_tests > 0 and errors.candidate_mse < errors.serving_mse
         decision = Decision(batch_no, n_events, *errors, wins, last.model_version + wins)
         if wins:
-            save_model(
-                candidate,
-                self._model_folder,
-                dictionary=serving.dictionary,
-                reg=self._reg,
-                decision=decision._asdict(),
-            )
+            complete.save(self._model_folder, reg=self._reg, decision=decision._asdict())
+            self._serving = load_model(self._model_folder)
         return decision
+
+    def _history(self, key: str, news: DataFrame, posted: DataFrame) -> DataFrame:
+        """All stored ratings and events of the ids that occur in `news`."""
+        touched = materialize(news.select(key).distinct())
+        theirs = lookup(posted, touched, [key], spread_by=["event_no"], how="left_semi")
+        stored = self._stored[key].of(touched)
+        return materialize(theirs.unionByName(stored, allowMissingColumns=True))

@@ -3,21 +3,19 @@
 from __future__ import annotations
 
 import math
-import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ludorank.operators.sizing import cores, estimated_bytes
-from ludorank.sources.folders import Folder
-from ludorank.sources.store import VersionedFolder
-from ludorank.sources.tables import SCHEMAS, read_table
+from ludorank.sources.folders import Folder, temporary_scratch
+from ludorank.sources.tables import SCHEMAS
+from ludorank.streaming.following import files_to_follow
 
 BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
-REPLAY_FILE_BYTES = 128 << 10
+# By default the file source ignores files that are a week older than the newest.
+MAX_FILE_AGE = "36500d"
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,19 +29,19 @@ class Stream:
         self._name = name
         self._work = out / f"_streams/{name}"
 
-    def read(self, data_dir: str, table: str, batches: int = BATCHES) -> DataFrame:
+    def read(
+        self, data_dir: str, table: str, batches: int = BATCHES, schema: str | None = None
+    ) -> DataFrame:
         """The table as a stream whose present files take about `batches` micro-batches.
 
-        A table that is a folder is followed where it is, and each run picks up its new files.
-        Any other table is replayed from a snapshot, in the order of its first column.
+        Each run takes in the rows added since the last, or raises `SourceChangedError`.
         """
-        source = Folder(self._spark, data_dir) / f"{table}.parquet"
-        if not source.exists():
-            source = self._snapshot(read_table(self._spark, data_dir, table), batches)
-        n_files = len(self._spark.read.schema(SCHEMAS[table]).parquet(source.path).inputFiles())
-        per_batch = min(math.ceil(n_files / batches), MAX_FILES_PER_BATCH)
-        reader = self._spark.readStream.schema(SCHEMAS[table])
-        return reader.option("maxFilesPerTrigger", max(per_batch, 1)).parquet(source.path)
+        schema = schema or SCHEMAS[table]
+        path = files_to_follow(Folder(self._spark, data_dir), table, schema, self._work, batches)
+        n_files = len(self._spark.read.schema(schema).parquet(path).inputFiles())
+        per_batch = max(min(math.ceil(n_files / batches), MAX_FILES_PER_BATCH), 1)
+        reader = self._spark.readStream.schema(schema)
+        return reader.options(maxFilesPerTrigger=per_batch, maxFileAge=MAX_FILE_AGE).parquet(path)
 
     def append_files(self, rows: DataFrame, folder: Folder, file_format: str) -> None:
         """Append `rows` to a folder through Spark's file sink, which is exactly-once."""
@@ -54,14 +52,16 @@ class Stream:
     ) -> None:
         """Call `handle` with each micro-batch and a label for its writes.
 
-        A batch that is replayed after a stop gets the same label again.
+        A batch that is replayed after a stop gets the same label again. The scratch tables of a
+        batch are freed when it ends.
         """
 
         def handle_computed(batch: DataFrame, batch_id: int) -> None:
             # Counting commits the stream's state even if `handle` finds its writes already done.
             batch.persist().count()
             try:
-                handle(batch, f"{self._name}.{batch_id}")
+                with temporary_scratch():
+                    handle(batch, f"{self._name}.{batch_id}")
             finally:
                 batch.unpersist()
 
@@ -83,25 +83,7 @@ class Stream:
         finally:
             query.stop()
 
-    def _snapshot(self, rows: DataFrame, batches: int) -> Folder:
-        snapshots = VersionedFolder(self._work / "snapshot")
-        if not snapshots.exists():
-            with snapshots.publish() as version:
-                _in_arrival_order(rows, batches).write.parquet(version.path)
-                # The file source takes files by their modification time.
-                names = version.names()
-                for seconds, name in enumerate(names, int(time.time()) - len(names)):
-                    version.set_modified(name, 1000 * seconds)
-        return Folder(self._spark, snapshots.paths()[0])
-
-
-def _in_arrival_order(rows: DataFrame, batches: int) -> DataFrame:
-    """Partition by `batches` equal ranges of the first column, each hashed over several files."""
-    wanted = estimated_bytes(rows) // (batches * REPLAY_FILE_BYTES) + 1
-    files = min(wanted, cores(rows.sparkSession))
-    key = F.col(rows.columns[0])
-    low, high = (bound or 0 for bound in rows.agg(F.min(key), F.max(key)).first())
-    progress = (key.cast("decimal(20)") - low) / float(high - low + 1)
-    batch = F.least(F.floor(progress * batches), F.lit(batches - 1))
-    file_no = batch * files + F.pmod(F.xxhash64(key), F.lit(files))
-    return rows.repartitionById(batches * files, file_no.cast("int"))
+
+def batch_number(label: str) -> int:
+    """Which micro-batch of its stream a label belongs to, counted from 1."""
+    return int(label.rpartition(".")[2]) + 1

@@ -1,20 +1,31 @@
-"""Streams that use the saved model: answering requests and watching its error."""
+"""Streams that use the saved model: answering requests, recommending, and watching its error."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludorank.operators.als import REG, fold_in
 from ludorank.operators.evaluation import add_daily_errors, daily_errors
-from ludorank.operators.events import distinct_valid_events
+from ludorank.operators.events import (
+    distinct_valid_events,
+    latest_per_pair,
+    parse_rate_events,
+    valid_events,
+)
+from ludorank.operators.model import ITEM, USER
+from ludorank.operators.ordering import last_per_key
 from ludorank.operators.ratings import PAIR
 from ludorank.operators.scoring import answer_requests, predict_ratings, resolve_requests
+from ludorank.operators.search import ROUNDED_DOT, top_matches
+from ludorank.operators.skew import lookup
 from ludorank.operators.users import stored_user_ids
 from ludorank.sources.folders import materialize, output_folder
 from ludorank.sources.models import read_model
-from ludorank.sources.store import Table
+from ludorank.sources.store import Table, UpsertTable
 from ludorank.sources.tables import read_table
-from ludorank.streaming.runner import BATCHES, Stream
+from ludorank.streaming.ratings import LiveRatings
+from ludorank.streaming.runner import BATCHES, Stream, batch_number
 
 
 def stream_score_requests(
@@ -54,3 +65,43 @@ def stream_model_error(
     log = stream.read(data_dir, "rate_event_log", batches)
     stream.for_each_batch(distinct_valid_events(log), apply)
     return daily.read().drop("squared_error")
+
+
+def stream_refresh_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    n: int = 10,
+    reg: float = REG,
+    batches: int = BATCHES,
+) -> DataFrame:
+    """Keep `live_recommendations` at the `n` best unrated items of every user who posts a rating.
+
+    Events update `live_ratings`. Each micro-batch then solves its own users against the unchanged
+    item vectors, and replaces their vectors and lists whole.
+    """
+    out = output_folder(spark, out_dir)
+    stream, live = Stream(out, "refresh_recommendations"), LiveRatings(spark, data_dir, out)
+    items = read_table(spark, data_dir, "item_factors")
+    served = UpsertTable(
+        out / "live_recommendations", lambda rows: last_per_key(rows, [USER], ["batch_no"])
+    )
+
+    def apply(parsed: DataFrame, label: str) -> None:
+        live.apply(parsed, label)
+        active, versions = valid_events(parsed).select(USER).distinct(), live.table.stored.read()
+        theirs = lookup(versions, active, [USER], spread_by=[ITEM, "event_no"], how="left_semi")
+        current = materialize(latest_per_pair(theirs))
+        users = fold_in(current, items, reg)
+        best = top_matches(
+            users.select(USER, "features"), items, n, ROUNDED_DOT, barred=current.select(PAIR)
+        ).toDF(USER, "rank", ITEM, "score")
+        entry = F.struct("rank", ITEM, "score")
+        lists = best.groupBy(USER).agg(F.collect_list(entry).alias("list"))
+        refreshed = users.join(lists, USER, "left")
+        served.upsert(refreshed.withColumn("batch_no", F.lit(batch_number(label))), label)
+
+    log = stream.read(data_dir, "rate_event_log", batches)
+    stream.for_each_batch(parse_rate_events(log), apply)
+    return served.read().select(USER, F.inline("list"), "n_ratings")

@@ -1,13 +1,17 @@
 """Database tables, on an embedded database that only the test process sees."""
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ludorank import plans
 from ludorank.sources.database import DatabaseTable, embedded_database_url
+from ludorank.sources.models import load_model
 from ludorank.sources.tables import small_table
-from tests.compare import physical_plan
+from tests import brute_force as plain
+from tests import tables
+from tests.compare import assert_same_rows, physical_plan, rows_of, stored_rows
 
 
 @pytest.fixture
@@ -65,3 +69,64 @@ def test_ranges_are_balanced_despite_gaps_and_filters_are_pushed(spark, url):
 def test_appending_the_same_outcomes_again_adds_nothing(spark, sample_dir, url):
     first = plans.database_append_responses(spark, sample_dir, url=url).count()
     assert plans.database_append_responses(spark, sample_dir, url=url).count() == first
+
+
+@pytest.mark.parametrize("own_id", ["", "id INT GENERATED ALWAYS AS IDENTITY, "])
+def test_existing_raw_table_needs_only_three_columns(spark, tmp_path, url, own_id):
+    raw = DatabaseTable(spark, url, "raw")
+    raw._execute(
+        f"CREATE TABLE raw ({own_id}url VARCHAR(200), status VARCHAR(50), body CLOB)",
+        "INSERT INTO raw (url, status) VALUES ('old', '503')",
+    )
+    outcomes = [(1, "new", 200, None, "", tables.START)] * 2
+    data = tables.write_tables(tmp_path, fetch_outcomes=outcomes)
+    for _ in range(2):
+        stored = plans.database_append_responses(spark, data, url=url, table="raw")
+        assert sorted(map(tuple, stored.collect())) == [("new", "200", ""), ("old", "503", None)]
+
+
+def test_a_failed_append_records_no_attempts(spark, short_names):
+    with pytest.raises(Exception, match="truncation"):
+        short_names.append(names(spark, "much too long"), attempts=spark.range(1))
+    assert short_names.beside("attempts").read().isEmpty()
+
+
+def test_jobs_take_a_database_with_other_spellings_as_their_input(spark, url):
+    body = tables.document(tables.item(7, tables.comment("amy", 8)))
+    columns = "ID int, URL string, STATUS string, BODY string"
+    raw = small_table(spark, [(4, "u", "200", body)], columns)
+    DatabaseTable(spark, url, "raw_responses").replace(raw)
+    loaded = plans.load_item_ratings(spark, url)
+    assert list(map(tuple, loaded.collect())) == [(1, "amy", 1, 7, 8.0, "")]
+    spelled = loaded.toDF("itemRatingId", "username", "userid", "itemid", "rating", "comment")
+    DatabaseTable(spark, url, "item_ratings").replace(spelled)
+    assert '"targetEntityId":"7"' in plans.export_rate_events(spark, url).first().line
+    assert plans.train_factor_model(spark, url, rank=1, iterations=1).count() == 2
+
+
+def test_chain_through_the_database_describes_all_its_outputs(spark, data_dir, url, out):
+    found = plans.database_raw_to_model(spark, data_dir, out.path, url=url, rank=2, iterations=1)
+    raw, model = stored_rows(data_dir, "raw_responses"), load_model(out / "model")
+    users, items = (
+        plain.vectors_by_id(rows_of(model.vectors(key)), key) for key in ("user_id", "item_id")
+    )
+    catalog = plain.grouped(plain.load_catalog(raw), "item_id")
+    ratings = plain.grouped(plain.load_ratings(raw), "item_id")
+    requests = rows_of(plans.database_raw_to_model(spark, "unused", url=url, stage="plan"))
+    planned = [item_id for request in requests for item_id in plain.asked_ids(request["url"])]
+    expected = [
+        {
+            "item_id": item_id,
+            "n_catalog_rows": len(catalog[item_id]),
+            "n_planned": planned.count(item_id),
+            "n_ratings": len(rows := ratings[item_id]),
+            "n_raters": len({row["user_id"] for row in rows}),
+            "n_exported": len(rows),
+            "exported_mean": float(np.mean([row["rating"] for row in rows])) if rows else None,
+            "mse": plain.mean_squared_error(rows, users, items),
+        }
+        for item_id in catalog.keys() | ratings.keys()
+    ]
+    assert_same_rows(found, expected)
+    named = {row["user_name"]: row for row in plain.load_ratings(raw)}
+    assert_same_rows(model.dictionary, named.values())

@@ -9,6 +9,7 @@ from ludorank.sources.models import load_model
 from ludorank.sources.store import Table, VersionedFolder
 from tests import brute_force as plain
 from tests.compare import assert_same_rows, rows_of, stored_rows
+from tests.tables import comment, document, item, url, write_tables
 
 SMALL = {"rank": 2, "iterations": 1}
 
@@ -51,6 +52,18 @@ def test_restart_skips_finished_stages(spark, sample_dir, out, monkeypatch):
     assert versions() == [1, 2, 2]
 
 
+def test_new_input_or_parameters_redo_the_stages_that_they_affect(spark, tmp_path, out):
+    def run(user_name, n):
+        body = document(*(item(item_id, comment(user_name, item_id)) for item_id in (1, 2, 3)))
+        data = write_tables(tmp_path / user_name, raw_responses=[(1, url([1]), "200", body)])
+        return lambda n=n: plans.raw_to_recommendations(spark, data, out.path, n=n, **SMALL)
+
+    for_amy = run("amy", 3)
+    assert (for_amy().count(), for_amy(n=2).count()) == (3, 2)
+    assert not VersionedFolder(out / "model").superseded_paths()
+    assert [row.user_name for row in run("bo", 2)().collect()] == ["bo", "bo"]
+
+
 @pytest.mark.parametrize(("stage", "complaint"), [("fly", "Unknown"), ("train", "must finish")])
 def test_stage_must_be_known_and_ready(spark, sample_dir, stage, complaint):
     with pytest.raises(ValueError, match=complaint):

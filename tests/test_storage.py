@@ -11,8 +11,14 @@ from ludorank import plans
 from ludorank.functions.text import shortest_float_text
 from ludorank.operators.model import FactorModel
 from ludorank.operators.ordering import last_per_key
+from ludorank.operators.parallel import concurrently
 from ludorank.sources import files
-from ludorank.sources.folders import CHECKPOINT_SETTING, materialize
+from ludorank.sources.folders import (
+    CHECKPOINT_SETTING,
+    RollingScratch,
+    materialize,
+    temporary_scratch,
+)
 from ludorank.sources.models import InvalidModelError, load_model, read_model, save_model
 from ludorank.sources.store import Table, UpsertTable, VersionedFolder
 from ludorank.sources.tables import small_table
@@ -86,6 +92,19 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark, tmp_path):
         assert Path(urlparse(file).path).is_relative_to(tmp_path)
 
 
+def test_scratch_scopes_free_their_own_tables_only(spark):
+    def stored(_=None):
+        return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
+
+    outside, rolling, steps = stored(), RollingScratch(), []
+    with temporary_scratch():
+        for _ in range(2):
+            with rolling.step():
+                steps += concurrently(spark, stored, [1])
+        assert [file.exists() for file in steps] == [False, True]
+    assert outside.exists() and not steps[1].exists()
+
+
 def test_saved_model_replaces_the_earlier_one_and_serves_other_jobs(spark, out):
     save_model(model_of(spark, [1.0], [2.0]), out / "model")
     save_model(model_of(spark, [1.0, 0.5], [2.0, 0.0]), out / "model", reg=0.1)

@@ -51,7 +51,7 @@ def arrivals(tmp_path):
 @pytest.mark.parametrize(
     ("job", "source", "written", "statement"),
     [
-        (streaming.stream_land_outcomes, "fetch_outcomes", None, "landed_outcomes"),
+        (streaming.stream_land_outcomes, "fetch_outcomes", "raw_responses", "landed_outcomes"),
         (streaming.stream_export_events, "item_ratings", None, "rate_event_lines"),
         (streaming.stream_crawl_health, "fetch_outcomes", "crawl_health", "hourly_crawl_health"),
         (streaming.stream_upsert_ratings, "rate_event_log", "live_ratings", "live_ratings"),
@@ -126,16 +126,27 @@ def test_retraining_publishes_improvements_once(spark, sample_dir, out, stop_aft
     mean = sum(row["rating"] for row in stored) / len(stored)
     posted = Table(out / "retraining_events").read()
     assert posted.count() == sum(row["n_events"] for row in log)
-    held_out = rows_of(posted.where(fold_of_pair(5) == 0).orderBy("sent_at", "event_no"))
+    assert log[-1]["published"]
+    # The published items are the exact fit to all their ratings, the held-out ones included.
+    events = rows_of(posted.orderBy("sent_at", "event_no"))
+    latest = {(row["user_id"], row["item_id"]): row for row in stored + events}.values()
+    touched = {row["item_id"] for row in events if row["batch_no"] == 2}
+    usable = [row for row in latest if row["item_id"] in touched and row["user_id"] in users]
+    for item_id, best in plain.best_vectors(usable, "item_id", users, 0.1).items():
+        assert items[item_id] == pytest.approx(best, abs=1e-5)
+
+    first = posted.where((fold_of_pair(5) == 0) & (posted.batch_no == 1))
+    held_out = rows_of(first.orderBy("sent_at", "event_no"))
     tests = {(row["user_id"], row["item_id"]): row["rating"] for row in held_out}
-    for row in stored:
-        tests.pop((row["user_id"], row["item_id"]), None)
+    users, items = (
+        plain.vectors_by_id(stored_rows(sample_dir, f"{side}_factors"), f"{side}_id")
+        for side in ("user", "item")
+    )
     errors = [
         (rating - (users[user] @ items[item] if user in users and item in items else mean)) ** 2
         for (user, item), rating in tests.items()
     ]
-    in_service = min(log[-1]["serving_mse"], log[-1]["candidate_mse"])
-    assert in_service == pytest.approx(sum(errors) / len(errors))
+    assert log[0]["serving_mse"] == pytest.approx(sum(errors) / len(errors))
 
 
 def test_retraining_keeps_the_model_when_new_events_mislead(spark, tmp_path, out):
