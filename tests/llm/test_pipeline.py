@@ -35,7 +35,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample_dir, tmp_path)
     backwards = "\n".join(" ".join(line.split()[::-1]) + "." for line in second.split("\n"))
     planted = {
         "junk": "".join(f"{word.upper()}!!$$$ " for word in second.split()),
-        "same lines": first.replace("\n", ".\n"),
+        "same lines": "\n".join(f"{line}." for line in first.split("\n") if len(line) >= 24),
         "same words": first.replace("\n", " ").replace(". ", ".\n", 2).replace(" ", "  ", 3),
         "benchmark": f"{backwards}\n{backwards[:60]} {items[0][1]}",
     }

@@ -78,11 +78,10 @@ def test_without_labels_every_row_scores_a_half(spark, rows):
     assert scores == [0.5] * len(rows)
 
 
-def test_report_is_accurate_on_held_out_documents(spark, sample_dir):
-    data_dir = sample_dir.replace("sf0.001", "sf0.01")
-    truth = {row["doc_id"]: row["quality"] for row in stored_rows(data_dir, "labels")}
-    found = rows_of(queries.quality_scores(spark, data_dir))
-    assert len(found) == len(stored_rows(data_dir, "documents"))
+def test_report_is_accurate_on_held_out_documents(spark, medium_dir):
+    truth = {row["doc_id"]: row["quality"] for row in stored_rows(medium_dir, "labels")}
+    found = rows_of(queries.quality_scores(spark, medium_dir))
+    assert len(found) == len(stored_rows(medium_dir, "documents"))
     for row in found:
         assert row["held_out"] == is_held_out(row["doc_id"])
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3)
