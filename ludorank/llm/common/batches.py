@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ludorank.llm.common.text import Texts, bounds_of
+from ludorank.functions.arrays import runs_within
+from ludorank.llm.common.text import Texts
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[np.ndarray | pa.Array | Sequence]
@@ -67,15 +68,6 @@ def text_slices(
             yield batch[rows], Texts.from_arrow(batch["text"][rows])
 
 
-def runs_within(sizes: np.ndarray, budget: int) -> Iterator[slice]:
-    """Cut a list into runs whose sizes add up to `budget` at most; a larger entry stands alone."""
-    bounds, start = bounds_of(sizes), 0
-    while start < len(sizes):
-        end = max(int(np.searchsorted(bounds, bounds[start] + budget, "right")) - 1, start + 1)
-        yield slice(start, end)
-        start = end
-
-
 def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by an integer `key` anew, so that none splits a key's rows."""
     waiting: list[pa.RecordBatch] = []

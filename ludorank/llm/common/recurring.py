@@ -46,8 +46,8 @@ def recurring_keys(
         waiting: list[np.ndarray] = []
         for part, texts in text_slices(batches, slice_bytes):
             keys, text_no, *rest = keys_of(texts)
-            records = np.zeros(len(keys), record)
-            for (name, _), column in zip(fields, [keys, part["doc_key"].to_numpy()[text_no], *rest]):
+            records, doc_keys = np.zeros(len(keys), record), part["doc_key"].to_numpy()
+            for (name, _), column in zip(fields, [keys, doc_keys[text_no], *rest]):
                 records[name] = column
             waiting.append(records)
             if sum(map(len, waiting)) >= RECORDS_PER_FLUSH:

@@ -78,8 +78,8 @@ def signatures(
     All sets are put in one order, rare shingles first, and a key stands for two neighbours in it.
     Each shingle that only one of two sets has can part only one pair of their common shingles. At
     a similarity of t, some pair among the first 2 (1 - t) of either set is therefore still whole.
-    Unlike single shingles, such pairs are hardly ever shared by chance. Only sets that are too small
-    for this argument also have a key for each shingle.
+    Unlike single shingles, such pairs are hardly ever shared by chance. Only sets that are too
+    small for this argument also have a key for each shingle.
     """
     ranks = sets.hashes >> np.uint64(_LEVEL_BITS)
     ranks |= levels[slots_of(sets.hashes)].astype(np.uint64) << np.uint64(64 - _LEVEL_BITS)

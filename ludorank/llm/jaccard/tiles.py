@@ -8,7 +8,8 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
-from ludorank.llm.common.batches import SLICE_BYTES, Batches, Columns, runs_within, whole_groups
+from ludorank.functions.arrays import runs_within
+from ludorank.llm.common.batches import SLICE_BYTES, Batches, Columns, whole_groups
 from ludorank.llm.common.groups import TILE
 from ludorank.llm.common.text import Texts
 from ludorank.llm.jaccard.divide_skip import InvertedIndex

@@ -7,7 +7,7 @@
    intersect where two votes agree.
 4. At those places the whole template is compared, and its key phrases must be whole.
 
-All of it is column expressions on one row, so no text is shuffled. What reaches the driver is
+All of it is column expressions on one row, so no text is shuffled. What is collected is
 bounded by the vocabulary of the templates.
 """
 
@@ -26,9 +26,9 @@ from ludorank.llm.licenses.templates import TEMPLATES, WORD, Template
 
 MIN_SCORE = 0.8
 
-_TEMPLATE_TABLE = (
-    "array<struct<label: string, may_differ: int, words: array<struct<word: string, key: boolean>>>>"
-)
+_TEMPLATE_TABLE = """array<struct<
+    label: string, may_differ: int, words: array<struct<word: string, key: boolean>>
+>>"""
 
 
 def scan_licenses(
@@ -37,8 +37,8 @@ def scan_licenses(
     """For each row: `doc_id`, `n_words`, and all `matches` in the order of their start.
 
     A match has the number and `label` of its `template`, the word at which it `start`s, counted
-    from 0, and as `score` the share of the template's words that stand in their places. The start is
-    negative if the text begins inside the notice. Case of A to Z and punctuation do not matter.
+    from 0, and as `score` the share of the template's words that stand in their places. The start
+    is negative if the text begins inside the notice. Case of A to Z and punctuation do not matter.
 
     A null text has no words. Ids may be null or repeated; other columns are ignored.
     """
@@ -93,7 +93,8 @@ def _votes(words: Column, index: dict[str, list[int]], n_templates: int) -> Colu
     hits = F.filter(F.sequence(F.lit(0), F.size(words)), lambda at: F.get(words, at).isin(*index))
 
     def votes_of(at: Column) -> Column:
-        return F.transform(postings[words[at]], lambda shift: at.cast("bigint") * n_templates + shift)
+        here = at.cast("bigint") * n_templates
+        return F.transform(postings[words[at]], lambda shift: here + shift)
 
     return F.sort_array(F.flatten(F.transform(hits, votes_of)))
 

@@ -43,7 +43,7 @@ def fit_quality_model(
 ) -> Forest:
     """Learn `labels.quality` from documents that are not held out.
 
-    At most `max_training_rows` of them, drawn by a hash of their ids, reach the driver. Labels other
+    At most `max_training_rows` of them, drawn by a hash of their ids, are collected. Labels other
     than 0 and 1 are ignored, and a document with several learns their mean. Without any labelled
     document, every score is 0.5.
     """

@@ -18,7 +18,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from ludorank.llm.common.batches import SLICE_BYTES, Columns, runs_within
+from ludorank.functions.arrays import runs_within
+from ludorank.llm.common.batches import SLICE_BYTES, Columns
 from ludorank.llm.common.spans import Spans
 from ludorank.llm.common.text import Texts, gram_hashes, owner_at, scramble
 from ludorank.llm.repeats.units import Units
@@ -95,7 +96,9 @@ class RepeatSearch:
         anchors = scramble(least[first]).view(np.int64)
         return Runs(anchors, text_no[whole], first - origin, last + self.window - origin)
 
-    def anchor_again(self, pieces: list[Piece], gram: int, slice_bytes: int) -> Iterator[list[Piece]]:
+    def anchor_again(
+        self, pieces: list[Piece], gram: int, slice_bytes: int
+    ) -> Iterator[list[Piece]]:
         """The same windows in smaller pieces, anchored by longer grams."""
         for part in runs_within(np.array([len(piece.text) for piece in pieces]), slice_bytes):
             _, doc_keys, starts, _, texts = zip(*pieces[part])

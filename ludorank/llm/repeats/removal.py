@@ -112,9 +112,9 @@ def _pieces(corpus: DataFrame, runs: DataFrame, search: RepeatSearch) -> DataFra
         for part, texts in text_slices(batches):
             text_no, (anchors, starts, ends) = _unnest(part["runs"])
             units, origins = search.units_of(texts), np.zeros(texts.size, np.int64)
-            shared = Runs(anchors, text_no, starts, ends)
+            shared, doc_keys = Runs(anchors, text_no, starts, ends), part["doc_key"].to_numpy()
             usual, to_split = [], []
-            for piece in drop_copies(cut_pieces(units, shared, part["doc_key"].to_numpy(), origins)):
+            for piece in drop_copies(cut_pieces(units, shared, doc_keys, origins)):
                 (to_split if piece.text and piece.anchor in crowded.value else usual).append(piece)
             yield usual
             for windows in search.anchor_again(to_split, search.window, SLICE_BYTES // 16):

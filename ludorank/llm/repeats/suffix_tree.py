@@ -13,8 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from ludorank.functions.arrays import run_lengths
-from ludorank.llm.common.batches import runs_within
+from ludorank.functions.arrays import run_lengths, runs_within
 from ludorank.llm.common.spans import Spans
 from ludorank.llm.common.text import Texts, bounds_of, owners, sort_with_order, window_starts
 from ludorank.llm.repeats.units import WordUnits

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from ludorank.functions.arrays import to_binary, to_lists
-from ludorank.llm.common.batches import Batches, Columns, map_batches, map_texts, runs_within
+from ludorank.functions.arrays import runs_within, to_binary, to_lists
+from ludorank.llm.common.batches import Batches, Columns, map_batches, map_texts
 from ludorank.llm.common.text import Texts, bounds_of, ranges
 from ludorank.llm.tokens.encoder import SLICE_BYTES, BatchEncoder
 

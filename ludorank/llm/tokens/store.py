@@ -125,7 +125,8 @@ class TokenStore:
         """Like `read`, but only the tokens from position `start` up to `end` of the stream."""
         shard_end = F.col("shard_start") + F.col("shard_tokens")
         touched = self.shards().where((F.col("shard_start") < end) & (shard_end > start))
-        first, last, origin = touched.agg(F.min("shard"), F.max("shard"), F.min("shard_start")).first()
+        extent = touched.agg(F.min("shard"), F.max("shard"), F.min("shard_start"))
+        first, last, origin = extent.first()
         in_reach = F.col("start_in_shard") < end - (origin or 0)
         nearby = self._tokens(self.path).where(F.col("shard").between(first, last) & in_reach)
         low = F.greatest("start", F.lit(start))

@@ -29,7 +29,8 @@ def varied_texts():
     for step in range(6):
         chain.append(edited(chain[-1], step, 2))
     return [
-        *[None, "", " \t\r\n\x0b\x0c", "One", "oNE", "two words", "Two  words\n", "É", "é", "\0\0"],
+        *[None, "", " \t\r\n\x0b\x0c", "One", "oNE"],
+        *["two words", "Two  words\n", "É", "é", "\0\0"],
         *["a" * 200, "b" * 201, "cd" * 700, "la " * 35, "li " * 36, "😀 x y " * 90],
         *[base] * 4,
         base.replace(" ", " \t "),

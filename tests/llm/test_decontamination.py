@@ -75,9 +75,8 @@ def test_report_on_the_sample(spark, sample_dir):
         found = plain.contamination(row["text"], items, 10)
         digest = sha256(",".join(found["item_ids"]).encode()).hexdigest()
         summary = {"n_items": len(found["item_ids"]), "contaminated": found["n_hit"] > 0}
-        expected.append(
-            row | found | summary | {"items_sha256": digest, "longest_match_words": found["longest"]}
-        )
+        summary |= {"items_sha256": digest, "longest_match_words": found["longest"]}
+        expected.append(row | found | summary)
     assert any(row["contaminated"] for row in expected)
     report = queries.benchmark_overlap(spark, sample_dir)
     assert_same_rows(report.drop("longest_match_start"), expected)
