@@ -2,7 +2,9 @@
 
 The corpus is indexed where it lies, in shards of bounded size, and neither texts nor postings are
 shuffled. Queries are broadcast in blocks of bounded size. Every shard scores with the statistics of
-the whole corpus, so the best of the tasks' results are exactly the best overall.
+the whole corpus, so the best of the tasks' results are exactly the best overall. A few pilot
+shards go first. Their merged results are the bar for all others, which thus skip more and return
+only what beats it.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. They
 are compared by 64-bit hashes.
@@ -31,14 +33,13 @@ from ludorank.llm.search.postings import (
     build_shard,
     stored_field,
 )
-from ludorank.llm.search.wand import BlockMaxIndex, Bm25, Queries, TopK
+from ludorank.llm.search.wand import BlockMaxIndex, Bm25, Queries, Results, TopK
 from ludorank.operators.ordering import top_per_group
 from ludorank.operators.sizing import cores
 from ludorank.sources.folders import materialize, scratch_folder
 
-SHARD_BYTES = 12 << 20
-# A task carries its thresholds from shard to shard, so it should have several.
-SHARDS_PER_TASK = 16
+SHARD_BYTES = 8 << 20
+SHARDS_PER_PILOT = 8
 QUERY_BLOCK_BYTES = 24 << 20
 
 _STORED_SHARD = ", ".join(["n_docs int, n_words bigint", *(f"{f} binary" for f in FIELD_TYPES)])
@@ -61,11 +62,14 @@ class Bm25Index:
         self._corpus = KeyedCorpus(docs.select("doc_id", "text"))
         path = scratch_folder(self._spark).path
         shards = map_batches(self._corpus.rows, _index_shards, _STORED_SHARD)
+        shards = shards.withColumn("is_pilot", F.xxhash64("doc_keys") % SHARDS_PER_PILOT == 0)
         shards.write.options(**_ROW_GROUP_PER_SHARD).parquet(path)
-        stored = self._spark.read.schema(_STORED_SHARD).parquet(path)
-        totals = stored.agg(F.count("*"), F.sum("n_docs"), F.sum("n_words")).fillna(0).first()
-        n_shards, self.n_docs, self.n_words = totals
-        self._shards = stored.coalesce(max(n_shards // SHARDS_PER_TASK, cores(self._spark)))
+        self._shards = self._spark.read.schema(shards.schema).parquet(path)
+        totals = self._shards.agg(F.sum("n_docs"), F.sum("n_words")).fillna(0)
+        self.n_docs, self.n_words = totals.first()
+        lists = self._shards.select("terms", "list_sizes")
+        by_term = map_batches(lists, _list_sizes, "term bigint, n_docs bigint").groupBy("term")
+        self._doc_counts = materialize(by_term.agg(F.sum("n_docs").alias("n_docs")))
 
     def search(self, queries: DataFrame, k: int = 10, scoring: Bm25 = Bm25()) -> DataFrame:
         """`query_id`, `rank`, `doc_id` and `score` of the best `k` matches of each query's `text`.
@@ -87,46 +91,61 @@ class Bm25Index:
         return found.select("query_id", "rank", "doc_id", "score")
 
     def _search(self, block: pa.Table, k: int, scoring: Bm25) -> DataFrame:
-        n_terms, all_terms = list_parts(block["terms"])
+        block = block.sort_by("query_key")
+        query_keys, (n_terms, all_terms) = block["query_key"].to_numpy(), list_parts(block["terms"])
         terms, term_no = np.unique(all_terms.to_numpy(), return_inverse=True)
         weights = scoring.idf(self._document_counts(terms), self.n_docs)
         queries = Queries(terms, weights, term_no.astype(np.int32), bounds_of(n_terms))
-        shared = self._spark.sparkContext.broadcast((block["query_key"].to_numpy(), queries))
         mean_length = max(self.n_words, 1) / max(self.n_docs, 1)
 
-        def search_shards(batches: Batches) -> Iterator[Columns]:
-            query_keys, best = shared.value[0], TopK(shared.value[1], k)
-            for batch in batches:
-                for row in range(len(batch)):
-                    shard = Shard(*(stored_field(batch, row, name) for name in Shard._fields))
-                    best.search(BlockMaxIndex(shard, scoring, mean_length))
-            filled = np.nonzero(best.scores >= 0)
-            yield query_keys[filled[0]], best.doc_keys[filled], best.scores[filled]
-
-        schema = "query_key bigint, doc_key bigint, score double"
-        by_task = map_batches(self._shards, search_shards, schema)
-        merged = materialize(top_per_group(by_task, ["query_key"], [F.desc("score"), "doc_key"], k))
-        shared.destroy()
-        return merged
+        def best_of(shards: DataFrame, bar: Results, *earlier: DataFrame) -> DataFrame:
+            shared = self._spark.sparkContext.broadcast((query_keys, queries, bar))
+            found = map_batches(
+                shards,
+                lambda batches: _search_shards(batches, *shared.value, scoring, mean_length),
+                "query_key bigint, doc_key bigint, score double",
+            )
+            found = reduce(DataFrame.union, (rows.drop("rank") for rows in earlier), found)
+            best = materialize(top_per_group(found, ["query_key"], [F.desc("score"), "doc_key"], k))
+            shared.destroy()
+            return best
+
+        bar, is_pilot = Results.empty(len(block), k), F.col("is_pilot")
+        from_pilots = best_of(self._shards.where(is_pilot).coalesce(cores(self._spark)), bar)
+        known = from_pilots.toArrow()
+        places = np.searchsorted(query_keys, known["query_key"]), known["rank"].to_numpy() - 1
+        bar.scores[places], bar.doc_keys[places] = known["score"], known["doc_key"]
+        return best_of(self._shards.where(~is_pilot), bar, from_pilots)
 
     def _document_counts(self, terms: np.ndarray) -> np.ndarray:
-        """In how many documents of the whole corpus each of some ascending terms occurs."""
-        wanted = self._spark.sparkContext.broadcast(terms)
-
-        def count(batches: Batches) -> Iterator[Columns]:
-            counts = np.zeros(len(wanted.value), np.int64)
-            for batch in batches:
-                for row in range(len(batch)):
-                    held = stored_field(batch, row, "terms")
-                    _, term_no, list_no = np.intersect1d(wanted.value, held, True, True)
-                    counts[term_no] += stored_field(batch, row, "list_sizes")[list_no]
-            yield np.flatnonzero(counts), counts[counts > 0]
-
-        lists = self._shards.select("terms", "list_sizes")
-        by_task = map_batches(lists, count, "term_no int, n_docs bigint")
-        sums = by_task.groupBy("term_no").agg(F.sum("n_docs").alias("n_docs")).toArrow()
-        wanted.destroy()
-        return np.bincount(sums["term_no"].to_numpy(), sums["n_docs"].to_numpy(), len(terms))
+        """In how many documents of the whole corpus each ascending term of a block occurs."""
+        wanted = F.broadcast(self._spark.createDataFrame(pa.table({"term": terms})))
+        known, counts = self._doc_counts.join(wanted, "term").toArrow(), np.zeros(len(terms))
+        counts[np.searchsorted(terms, known["term"])] = known["n_docs"]
+        return counts
+
+
+def _search_shards(
+    batches: Batches,
+    query_keys: np.ndarray,
+    queries: Queries,
+    bar: Results,
+    scoring: Bm25,
+    mean_length: float,
+) -> Iterator[Columns]:
+    best = TopK(queries, bar)
+    for batch in batches:
+        for row in range(len(batch)):
+            shard = Shard(*(stored_field(batch, row, name) for name in Shard._fields))
+            best.search(BlockMaxIndex(shard, scoring, mean_length))
+    new = np.nonzero(best.is_new)
+    yield query_keys[new[0]], best.doc_keys[new], best.scores[new]
+
+
+def _list_sizes(batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        for row in range(len(batch)):
+            yield stored_field(batch, row, "terms"), stored_field(batch, row, "list_sizes")
 
 
 def _index_shards(batches: Batches) -> Iterator[Columns]:

@@ -17,13 +17,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from ludorank.functions.arrays import best_per_group
-from ludorank.llm.common.batches import runs_within
+from ludorank.functions.arrays import best_per_group, runs_within
 from ludorank.llm.common.text import bounds_of, owners, ranges
 from ludorank.llm.search.postings import Shard
 
 BLOCK_DOCS = 128
-LONG_LISTS = 1024
+LONG_LISTS = 256
 QUERIES_PER_SWEEP = 512
 POSTINGS_PER_STEP = 1 << 16
 
@@ -39,7 +38,8 @@ class Bm25:
     b: float = 0.75
 
     def impacts(self, counts: np.ndarray, relative_lengths: np.ndarray) -> np.ndarray:
-        return counts * (self.k1 + 1) / (counts + self.k1 * (1 - self.b + self.b * relative_lengths))
+        damping = self.k1 * (1 - self.b + self.b * relative_lengths)
+        return counts * (self.k1 + 1) / (counts + damping)
 
     @staticmethod
     def idf(doc_counts: np.ndarray, n_docs: int) -> np.ndarray:
@@ -55,14 +55,25 @@ class Queries(NamedTuple):
     bounds: np.ndarray
 
 
+class Results(NamedTuple):
+    """A row for each query with its best documents in order; unfilled places score below 0."""
+
+    scores: np.ndarray
+    doc_keys: np.ndarray
+
+    @classmethod
+    def empty(cls, n_queries: int, k: int) -> Results:
+        return cls(np.full((n_queries, k), -1.0), np.zeros((n_queries, k), np.int64))
+
+
 class BlockMaxIndex:
     """A shard with the impact of every posting, and its longest lists cut into blocks."""
 
     def __init__(self, shard: Shard, scoring: Bm25, mean_length: float):
-        self.terms, self.docs = shard.terms, shard.docs
+        self.terms, self.docs = shard.terms, shard.docs.astype(np.int64)
         self.list_sizes = shard.list_sizes.astype(np.int64)
         self.list_starts = bounds_of(self.list_sizes)[:-1]
-        self.impacts = scoring.impacts(shard.counts, (shard.lengths / mean_length)[shard.docs])
+        self.impacts = scoring.impacts(shard.counts, (shard.lengths / mean_length)[self.docs])
         padded = np.pad(shard.doc_keys, (0, -len(shard.doc_keys) % BLOCK_DOCS))
         self.doc_keys = padded.reshape(-1, BLOCK_DOCS)
 
@@ -83,18 +94,21 @@ class BlockMaxIndex:
         scores, sizes = np.zeros(n_queries * self.doc_keys.size), self.list_sizes[lists]
         for step in runs_within(sizes, POSTINGS_PER_STEP):
             postings = ranges(self.list_starts[lists[step]], sizes[step])
-            cells = np.repeat(query_no[step] * self.doc_keys.size, sizes[step]) + self.docs[postings]
-            np.add.at(scores, cells, np.repeat(weights[step], sizes[step]) * self.impacts[postings])
+            cells, gains = self.docs[postings], self.impacts[postings]
+            cells += np.repeat(query_no[step] * self.doc_keys.size, sizes[step])
+            # In place, because `add.at` is ten times slower on the dtype of an unpickled array.
+            gains *= np.repeat(weights[step], sizes[step])
+            np.add.at(scores, cells, gains)
         return scores.reshape(n_queries, *self.doc_keys.shape)
 
 
 class TopK:
-    """The best `k` documents so far for each query; unfilled places have a negative score."""
+    """The best documents so far for each query, starting from the results of other shards."""
 
-    def __init__(self, queries: Queries, k: int):
-        self._queries, self._k = queries, k
-        self.scores = np.full((len(queries.bounds) - 1, k), -1.0)
-        self.doc_keys = np.zeros(self.scores.shape, np.int64)
+    def __init__(self, queries: Queries, start: Results):
+        self._queries, self._k = queries, start.scores.shape[1]
+        self.scores, self.doc_keys = start.scores.copy(), start.doc_keys.copy()
+        self.is_new = np.zeros(self.scores.shape, bool)
         self.blocks_seen = self.blocks_scored = 0
 
     def search(self, index: BlockMaxIndex) -> None:
@@ -135,8 +149,10 @@ class TopK:
 
     def _offer(self, query_no: np.ndarray, doc_keys: np.ndarray, scores: np.ndarray) -> None:
         touched = np.unique(query_no)
+        is_new = np.concatenate([np.ones(len(query_no), bool), self.is_new[touched].ravel()])
         query_no = np.concatenate([query_no, np.repeat(touched, self._k)])
         doc_keys = np.concatenate([doc_keys, self.doc_keys[touched].ravel()])
         scores = np.concatenate([scores.round(SCORE_DECIMALS), self.scores[touched].ravel()])
         best = best_per_group(query_no, scores, doc_keys, self._k).reshape(-1, self._k)
         self.scores[touched], self.doc_keys[touched] = scores[best], doc_keys[best]
+        self.is_new[touched] = is_new[best]

@@ -18,6 +18,7 @@ ASKED = [(1, prose("base", 150)), (2, "ONE"), (3, "unheard"), (4, None), (5, "")
 
 def test_results_over_many_shards_and_blocks_equal_scoring_everything(spark, rows, monkeypatch):
     monkeypatch.setattr(bm25, "MAX_SHARD_DOCS", 16)
+    monkeypatch.setattr(bm25, "SHARDS_PER_PILOT", 2)
     monkeypatch.setattr(bm25, "QUERY_BLOCK_BYTES", 1_200)
     monkeypatch.setattr(wand, "BLOCK_DOCS", 4)
     monkeypatch.setattr(wand, "LONG_LISTS", 20)
@@ -40,8 +41,9 @@ def test_a_selective_query_skips_most_blocks_and_stays_exact():
     texts = [text.encode() for _, text in rows]
     counted = TermCounts.of(Texts.from_list(texts))
     doc_counts = np.bincount(counted.term_no)[np.searchsorted(counted.terms, terms)]
-    asked = wand.Queries(terms, wand.Bm25.idf(doc_counts, len(rows)), np.arange(3), np.array([0, 3]))
-    best = wand.TopK(asked, 2)
+    weights = wand.Bm25.idf(doc_counts, len(rows))
+    asked = wand.Queries(terms, weights, np.arange(3), np.array([0, 3]))
+    best = wand.TopK(asked, wand.Results.empty(1, 2))
     for start in range(0, len(rows), 2_000):
         shard = build_shard(np.arange(2_000) + start, Texts.from_list(texts[start : start + 2_000]))
         best.search(wand.BlockMaxIndex(shard, wand.Bm25(), counted.counts.sum() / len(rows)))
