@@ -1,13 +1,14 @@
-"""Running independent Spark jobs side by side."""
+"""Running independent Spark jobs side by side, and sharing values with their tasks."""
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 4
@@ -29,3 +30,19 @@ def concurrently(
             for argument in arguments
         ]
         return [job.result() for job in started]
+
+
+def share(spark: SparkSession, value: Result) -> Broadcast[Result]:
+    """Broadcast a value of bounded size, along with any classes of this package that it needs.
+
+    A plain broadcast refers to classes by name, which fails where the package is not installed.
+    """
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
+class _WithItsCode:
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)

@@ -47,9 +47,12 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
+    """A session started outside the repository, so that its workers cannot import from there."""
     local = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8"}
-    session = build_session(local | LOW_OVERHEAD)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(tmp_path_factory.mktemp("workers"))
+        session = build_session(local | LOW_OVERHEAD)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

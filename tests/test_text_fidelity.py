@@ -62,6 +62,6 @@ def test_cleaning_removes_exactly_category_c(spark):
 
 
 def test_a_byte_order_mark_stays_wherever_its_line_stands(spark, tmp_path):
-    data = write_tables(tmp_path, rating_lines=[(1, "\ufeff1,2,3"), (2, "\ufeff4,5,6"), (3, "7,8,9")])
-    lines = plans.read_rating_lines(spark, data).select("line", "valid")
-    assert dict(lines.collect()) == {"\ufeff1,2,3": False, "\ufeff4,5,6": False, "7,8,9": True}
+    expected = {"\ufeff1,2,3": False, "\ufeff4,5,6": False, "7,8,9": True}
+    data = write_tables(tmp_path, rating_lines=list(enumerate(expected)))
+    assert dict(plans.read_rating_lines(spark, data).select("line", "valid").collect()) == expected
