@@ -25,6 +25,7 @@ from ludorank.llm.common.blocks import collect_in_blocks
 from ludorank.llm.common.spans import SPAN_LIST, Spans
 from ludorank.llm.common.suffix_array import sort_suffixes
 from ludorank.llm.common.text import ALPHANUMERIC, Texts, Words, owner_at, owners, ranges
+from ludorank.operators.parallel import share
 from ludorank.sources.folders import materialize
 
 WINDOW_WORDS = 10
@@ -76,7 +77,7 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int, carry: Sequence[st
 
 def _with_findings(rows: DataFrame, items: _Items, window: int, keep_text: bool) -> DataFrame:
     """Add the findings for some items to those that the rows have from earlier passes."""
-    shared = rows.sparkSession.sparkContext.broadcast(items)
+    shared = share(rows.sparkSession, items)
     found = map_texts(
         rows,
         lambda texts: _Shard(texts, shared.value).findings(window),

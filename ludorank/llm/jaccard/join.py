@@ -28,6 +28,7 @@ from ludorank.llm.common.recurring import recurring_keys
 from ludorank.llm.jaccard.shingles import ShingleSets, frequency_levels, signatures, slots_of
 from ludorank.llm.jaccard.tiles import LINKS, link_tiles
 from ludorank.operators.components import fold_into_stars
+from ludorank.operators.parallel import share
 from ludorank.operators.sizing import shuffle_width
 from ludorank.operators.skew import lookup
 from ludorank.sources.folders import materialize
@@ -129,7 +130,7 @@ def _shared_signatures(
     counts = profiles.select(F.inline("frequent")).groupBy("slot").agg(F.sum("count").alias("n"))
     most = counts.orderBy(F.desc("n"), "slot").limit(MAX_FREQUENT_SHINGLES).toArrow()
     table = frequency_levels(most["slot"].to_numpy(), most["n"].to_numpy())
-    levels = corpus.sparkSession.sparkContext.broadcast(table)
+    levels = share(corpus.sparkSession, table)
     shared = recurring_keys(
         corpus, lambda texts: signatures(ShingleSets.of(texts, width), levels.value, threshold)
     )

@@ -35,6 +35,7 @@ from ludorank.llm.repeats.pieces import CopyFilter, Piece, RepeatSearch, Runs, c
 from ludorank.llm.repeats.suffix_buckets import repeated_bytes
 from ludorank.llm.repeats.suffix_tree import repeated_words
 from ludorank.llm.repeats.units import ByteUnits, WordUnits
+from ludorank.operators.parallel import share
 from ludorank.operators.sizing import shuffle_width
 from ludorank.sources.folders import materialize
 
@@ -105,7 +106,7 @@ def _remove_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
 def _pieces(corpus: DataFrame, runs: DataFrame, search: RepeatSearch) -> DataFrame:
     counts = runs.where(F.col("total") > CROWDED_RUNS).select("key", "total").distinct()
     most = counts.orderBy(F.desc("total"), "key").limit(MAX_CROWDED_ANCHORS).toArrow()
-    crowded = corpus.sparkSession.sparkContext.broadcast(frozenset(python_values(most["key"])))
+    crowded = share(corpus.sparkSession, frozenset(python_values(most["key"])))
 
     def routed(batches: Batches) -> Iterator[list[Piece]]:
         drop_copies, drop_window_copies = CopyFilter(), CopyFilter()

@@ -35,6 +35,7 @@ from ludorank.llm.search.postings import (
 )
 from ludorank.llm.search.wand import BlockMaxIndex, Bm25, Queries, Results, TopK
 from ludorank.operators.ordering import top_per_group
+from ludorank.operators.parallel import share
 from ludorank.operators.sizing import cores
 from ludorank.sources.folders import materialize, scratch_folder
 
@@ -99,7 +100,7 @@ class Bm25Index:
         mean_length = max(self.n_words, 1) / max(self.n_docs, 1)
 
         def best_of(shards: DataFrame, bar: Results, *earlier: DataFrame) -> DataFrame:
-            shared = self._spark.sparkContext.broadcast((query_keys, queries, bar))
+            shared = share(self._spark, (query_keys, queries, bar))
             found = map_batches(
                 shards,
                 lambda batches: _search_shards(batches, *shared.value, scoring, mean_length),

@@ -21,6 +21,7 @@ from ludorank.functions.arrays import runs_within, to_binary, to_lists
 from ludorank.llm.common.batches import Batches, Columns, map_batches, map_texts
 from ludorank.llm.common.text import Texts, bounds_of, ranges
 from ludorank.llm.tokens.encoder import SLICE_BYTES, BatchEncoder
+from ludorank.operators.parallel import share
 
 OUTPUT_TYPES = {
     "token_ids": "array<int>",
@@ -95,7 +96,7 @@ def encode_documents(
     """
     tokenizer = load_ranks(ranks_path)
     codec = BatchEncoder(tokenizer, by_words=True), ByteDecoder(tokenizer)
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
+    shared = share(docs.sparkSession, codec)
 
     def encode(texts: Texts) -> Columns:
         encoder, decoder = shared.value
@@ -120,7 +121,7 @@ def decode_documents(tokens: DataFrame, ranks_path: str) -> DataFrame:
     Where a list starts or ends inside a character, the text has U+FFFD in its place. A null or
     unknown id decodes as U+FFFD too, and a null list as an empty text.
     """
-    shared = tokens.sparkSession.sparkContext.broadcast(ByteDecoder(load_ranks(ranks_path)))
+    shared = share(tokens.sparkSession, ByteDecoder(load_ranks(ranks_path)))
 
     def decode(batches: Batches) -> Iterator[Columns]:
         for batch in batches:

@@ -21,6 +21,7 @@ from ludorank.functions.arrays import to_lists
 from ludorank.llm.common.batches import Batches, Columns, map_batches, text_slices
 from ludorank.llm.common.text import bounds_of
 from ludorank.llm.tokens.encoder import SLICE_BYTES, BatchEncoder
+from ludorank.operators.parallel import share
 from ludorank.operators.sizing import shuffle_width
 from ludorank.sources.folders import Folder
 from ludorank.sources.store import VersionedFolder
@@ -85,7 +86,7 @@ class TokenStore:
         `by_words` is much faster; `BatchEncoder` tells which tokenizers allow it.
         """
         encoder = BatchEncoder(Tokenizer.from_file(tokenizer_path), by_words)
-        shared = self._spark.sparkContext.broadcast(encoder)
+        shared = share(self._spark, encoder)
 
         def encode_shard(batches: Batches) -> Iterator[Columns]:
             written = 0
