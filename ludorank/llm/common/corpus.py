@@ -56,6 +56,10 @@ class KeyedCorpus:
         ids = self.rows.select(F.col("doc_key").alias(key), F.col("doc_id").alias(name))
         return lookup(rows, ids, [key], spread_by=[spread_by]).drop(key)
 
+    def with_rest(self, rows: DataFrame) -> DataFrame:
+        """Add all that `whole_rows` has besides the text to rows with a `doc_key`."""
+        return rows.join(self.whole_rows.drop("text"), "doc_key")
+
     def original_columns(self, whole_rows: DataFrame) -> DataFrame:
         """Some of `whole_rows`, with their present `text`, in the shape of the input."""
         columns = [

@@ -34,33 +34,35 @@ def dedup_lines(
     """For each row: `doc_id`, `n_lines`, `n_copies`, `n_near_copies` and the remaining `text`.
 
     Lines end at line feeds and are ordered by `doc_id`, then by position. A line is a copy if an
-    earlier one is equal to it. Failing that, it is a near copy if an earlier one, removed or not, is
-    within `max_edits` character edits and both have `min_chars` characters. Both kinds are removed.
-    Equality is judged by 128 bits of hash.
+    earlier one is equal to it. Failing that, it is a near copy if an earlier one, removed or not,
+    is within `max_edits` character edits and both have `min_chars` characters. Both kinds are
+    removed. Equality is judged by 128 bits of hash.
 
     Blank lines are neither counted nor removed, and a null text stays null. Of repeated rows, one
     keeps its lines. Null ids come last; other columns are ignored.
     """
     corpus = KeyedCorpus(docs.select("doc_id", "text"))
-    cleaned = _clean(corpus.rows, max_edits, min_chars)
+    cleaned = _clean(corpus, max_edits, min_chars)
     return cleaned.select("doc_id", "n_lines", "n_copies", "n_near_copies", "text")
 
 
 def drop_repeated_lines(
     docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS
 ) -> DataFrame:
-    """The rows with all their columns and the `text` of `dedup_lines`, unless it lost every line."""
+    """The rows in full, with the `text` of `dedup_lines`, unless it lost all lines."""
     corpus = KeyedCorpus(docs)
-    cleaned = _clean(corpus.whole_rows.drop("doc_id"), max_edits, min_chars)
+    cleaned = _clean(corpus, max_edits, min_chars)
     n_removed = F.col("n_copies") + F.col("n_near_copies")
     return corpus.original_columns(cleaned.where((n_removed == 0) | (n_removed < F.col("n_lines"))))
 
 
-def _clean(corpus: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _clean(corpus: KeyedCorpus, max_edits: int, min_chars: int) -> DataFrame:
     if min_chars < SEGMENT_STEP * (max_edits + 1):
         raise ValueError(f"min_chars must be at least {SEGMENT_STEP} for each of the segments")
-    firsts = _first_places(corpus, max_edits, min_chars)
-    near_copies = _near_copies(_candidates(firsts, corpus, max_edits), max_edits)
+    # Spark reuses a shuffle only if both joins need the very same columns of it.
+    texts = corpus.rows.select("doc_key", "text")
+    firsts = _first_places(texts, max_edits, min_chars)
+    near_copies = _near_copies(_candidates(firsts, texts, max_edits), max_edits)
     verdicts = (
         firsts.select(*_PLACE, F.lit(False).alias("is_near"))
         .union(near_copies.withColumn("is_near", F.lit(True)))
@@ -71,7 +73,7 @@ def _clean(corpus: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
             F.collect_set(F.when(F.col("is_near"), F.col("line_no"))).alias("near"),
         )
     )
-    return _rewrite(corpus.join(verdicts, "doc_key", "left"))
+    return corpus.with_rest(_rewrite(texts.join(verdicts, "doc_key", "left")))
 
 
 def _first_places(corpus: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
@@ -127,9 +129,9 @@ def _candidates(firsts: DataFrame, corpus: DataFrame, max_edits: int) -> DataFra
     wanted = shared.groupBy("doc_key").agg(
         F.collect_list(F.struct("line_no", "key", "is_segment", "n_lines")).alias("wanted")
     )
-    with_text = F.transform("wanted", lambda one: one.withField("line", F.get("lines", one.line_no)))
+    fetched = F.transform("wanted", lambda one: one.withField("line", F.get("lines", one.line_no)))
     documents = corpus.join(wanted, "doc_key").withColumn("lines", _lines())
-    return documents.select("doc_key", F.inline(with_text))
+    return documents.select("doc_key", F.inline(fetched))
 
 
 def _near_copies(candidates: DataFrame, max_edits: int) -> DataFrame:
