@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 import string
-from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ludorank.llm.common.batches import python_values
@@ -14,9 +15,8 @@ from ludorank.llm.common.text import Texts, bounds_of, ranges
 
 # Slices this large repeat most of their words, which saves lookups.
 SLICE_BYTES = 2 << 20
-# A worker forgets the fragments that it has encoded once they take about this much memory.
-CACHE_BYTES = 120 << 20
-ENTRY_OVERHEAD_BYTES = 140
+# A worker forgets the fragments that it has encoded once they take this much memory.
+CACHE_BYTES = 64 << 20
 FRAGMENTS_PER_CALL = 256
 
 
@@ -29,6 +29,10 @@ _LINE_BREAK = _one_of("\r\n")
 _LETTER = _one_of(string.ascii_letters)
 _MARK = _one_of(".,;:!?#$%&*")
 _VISIBLE = _one_of(string.ascii_letters + string.digits + string.punctuation)
+# Two-byte characters with these first bytes are Latin or Cyrillic letters. The second bytes
+# of × and ÷ are ruled out, and so is that of İ, whose lower case ends in a combining mark.
+_OPENS_LETTER = bytes(0xC3 <= byte <= 0xC9 or 0xD0 <= byte <= 0xD1 for byte in range(256))
+_MAY_CLOSE_LETTER = bytes(byte not in b"\x97\xb7\xb0" for byte in range(256))
 # All white space outside ASCII starts with one of the bytes C2, E1, E2 and E3.
 _STARTS_VISIBLE = bytes(byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
 
@@ -62,40 +66,43 @@ class BatchEncoder:
         cuts[texts.bounds] = True
         edges = np.flatnonzero(cuts)
         fragments = Texts(texts.data, edges).to_arrow().dictionary_encode()
-        entries = self._entries_of(python_values(fragments.dictionary))
+        entries = self._entries_of(fragments.dictionary)
         starts, codes = self._bounds[entries], fragments.indices.to_numpy()
         lengths = (self._bounds[entries + 1] - starts)[codes]
         text_bounds = bounds_of(lengths)[np.searchsorted(edges, texts.bounds)]
         return np.diff(text_bounds), self._ids[ranges(starts[codes], lengths)]
 
-    def _entries_of(self, fragments: list[bytes]) -> np.ndarray:
+    def _entries_of(self, fragments: pa.Array) -> np.ndarray:
         """Where the ids of distinct fragments are kept, after encoding those that are new."""
-        if self._bytes_held > CACHE_BYTES:
+        if self._fragments.nbytes + self._bounds.nbytes + self._ids.nbytes > CACHE_BYTES:
             self._forget()
-        entries = np.fromiter(map(self._entries.get, fragments, repeat(-1)), np.int64)
+        entries, wanted_as = np.full(len(fragments), -1), pc.index_in(self._fragments, fragments)
+        entries[wanted_as.drop_null()] = pc.indices_nonzero(wanted_as.is_valid())
         unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(self._entries) + np.arange(len(unknown))
+        entries[unknown] = len(self._fragments) + np.arange(len(unknown))
         if len(unknown):
-            self._learn([fragments[at] for at in unknown.tolist()])
+            self._learn(fragments.take(unknown))
         return entries
 
-    def _learn(self, fragments: list[bytes]) -> None:
+    def _learn(self, fragments: pa.Array) -> None:
         ids, lengths = [self._ids], []
         for at in range(0, len(fragments), FRAGMENTS_PER_CALL):
-            words = [raw.decode(errors="replace") for raw in fragments[at : at + FRAGMENTS_PER_CALL]]
+            some = python_values(fragments[at : at + FRAGMENTS_PER_CALL])
+            words = [fragment.decode(errors="replace") for fragment in some]
             encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoded.ids, np.int32))
             lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words)))
         ends = self._bounds[-1] + np.cumsum(np.concatenate(lengths))
-        self._ids, self._bounds = np.concatenate(ids), np.concatenate([self._bounds, ends])
-        self._entries.update(zip(fragments, range(len(self._entries), len(self._bounds))))
-        self._bytes_held += 3 * sum(map(len, fragments)) + ENTRY_OVERHEAD_BYTES * len(fragments)
+        self._fragments, self._bounds, self._ids = (
+            pa.concat_arrays([self._fragments, fragments]),
+            np.concatenate([self._bounds, ends]),
+            np.concatenate(ids),
+        )
 
     def _forget(self) -> None:
-        self._entries: dict[bytes, int] = {}
+        self._fragments = pa.array([], pa.large_binary())
         self._bounds = np.zeros(1, np.int64)
         self._ids = np.zeros(0, np.int32)
-        self._bytes_held = 0
 
 
 def _word_cuts(texts: Texts) -> np.ndarray:
@@ -103,5 +110,7 @@ def _word_cuts(texts: Texts) -> np.ndarray:
     cuts = np.zeros(len(texts.data) + 1, bool)
     cuts[:-2] = texts.flags(_SPACE)[:-1] & texts.flags(_STARTS_VISIBLE)[1:]
     cuts[1:-1] |= texts.flags(_VISIBLE)[:-1] & texts.flags(_LINE_BREAK)[1:]
-    cuts[1:-1] |= texts.flags(_LETTER)[:-1] & texts.flags(_MARK)[1:]
+    marks = texts.flags(_MARK)
+    cuts[1:-1] |= texts.flags(_LETTER)[:-1] & marks[1:]
+    cuts[2:-1] |= texts.flags(_OPENS_LETTER)[:-2] & texts.flags(_MAY_CLOSE_LETTER)[1:-1] & marks[2:]
     return cuts

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 from functools import cache
 from hashlib import sha256
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -80,6 +81,15 @@ def test_remembered_fragments_give_the_ids_of_whole_texts(load, whole, batches,
             assert ids.tolist() == [one for text in texts for one in whole(text)]
 
 
+@pytest.mark.parametrize("load, whole", [(byte_tokenizer, byte_ids), (word_tokenizer, word_ids)])
+def test_no_character_beside_a_cut_changes_the_ids(load, whole):
+    characters = map(chr, [*range(0x800), 0x1680, 0x180E, *range(0x2000, 0x2070), 0x3000, 0xFEFF])
+    texts = [f"a  {one}.b" for one in characters]
+    texts += map("".join, product([*" \n\xa0\u0301aé.", "'s"], repeat=4))
+    counts, ids = BatchEncoder(load(), True).encode(Texts.from_list([*map(str.encode, texts)]))
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts))[:-1]] == [*map(whole, texts)]
+
+
 def test_ids_equal_tiktoken_and_offsets_equal_the_tokenizer(spark, rows):
     expected = []
     for doc_id, text in rows:
