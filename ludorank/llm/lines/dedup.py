@@ -5,10 +5,15 @@ joined with themselves as in Li, Deng, Wang and Feng, "Pass-Join" (2011): k edit
 of k + 1 segments of a line, so a similar line has one of them at nearly the same position. Only
 hashes of those substrings are shuffled. Text is fetched for the few lines that share one, and
 these are compared in tiles of bounded size. Fetching and rewriting share one shuffle of the corpus.
+
+Lines from one template all share its segments. Such a crowd is first split by what the lines do not
+have in common, which loses no match and works the better the more characters vary.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +29,8 @@ SEGMENT_STEP = 4
 BLOCK_LINES = 256
 # Above this many lines with one key, sketches are cheaper than the comparisons that they spare.
 SKETCH_ABOVE_LINES = 16
+# Above this many, tiles would copy a line more often than splitting the crowd does.
+SPLIT_ABOVE_LINES = 4096
 
 _PLACE = ["doc_key", "line_no"]
 
@@ -118,14 +125,43 @@ def _index_keys(line: Column, length: Column, max_edits: int) -> Column:
 def _candidates(firsts: DataFrame, corpus: DataFrame, max_edits: int) -> DataFrame:
     """A row with the text of the `line` for each of its keys that may lead to a similar one."""
     keys = firsts.select(*_PLACE, F.posexplode_outer("keys").alias("at", "key")).dropna()
+    shared = _shared(keys.select(*_PLACE, "key", (F.col("at") <= max_edits).alias("is_segment")))
+    is_crowded = F.col("n_lines") > SPLIT_ABOVE_LINES
+    usual, crowded = (_with_lines(shared.where(kind), corpus) for kind in (~is_crowded, is_crowded))
+    return usual.unionByName(_shared(split_crowds(crowded.drop("n_lines"), max_edits)))
+
+
+def split_crowds(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Copies of each `line` under finer keys, of which similar lines with one `key` share one.
+
+    Characters are dealt into 2k + 2 classes. An edit touches two classes at most, so k edits leave
+    two alone, and both lines read the same once all other characters are struck out.
+    """
+    n_classes = 2 * max_edits + 2
+    pairs = [1 << first | 1 << second for first, second in combinations(range(n_classes), 2)]
+
+    def is_kept(character: Column) -> Column:
+        return F.bit_get("classes", F.ascii(character) % n_classes) == 1
+
+    finer = F.xxhash64("key", "classes", F.filter(F.split("line", ""), is_kept))
+    copies = lines.withColumn("classes", F.explode(F.lit(pairs)))
+    return copies.withColumn("key", finer).drop("classes")
+
+
+def _shared(keys: DataFrame) -> DataFrame:
+    """The rows whose `key` is a segment of some line and occurs again, with its `n_lines`."""
     shared = with_totals(
-        keys.select(*_PLACE, "key", (F.col("at") <= max_edits).alias("is_segment")),
+        keys,
         "key",
         _PLACE,
         having=(F.col("n_lines") > 1) & F.col("is_indexed"),
         n_lines=F.count("*"),
         is_indexed=F.bool_or("is_segment"),
     )
+    return shared.drop("is_indexed")
+
+
+def _with_lines(shared: DataFrame, corpus: DataFrame) -> DataFrame:
     wanted = shared.groupBy("doc_key").agg(
         F.collect_list(F.struct("line_no", "key", "is_segment", "n_lines")).alias("wanted")
     )

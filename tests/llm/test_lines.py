@@ -38,8 +38,10 @@ def test_lines_equal_comparing_each_with_all_earlier_ones(spark, rows):
     assert_same_rows(dedup.dedup_lines(corpus(spark, rows)), plain.deduplicated_lines(rows, 2, 24))
 
 
+@pytest.mark.parametrize("split_above", [8, dedup.SPLIT_ABOVE_LINES])
 @pytest.mark.parametrize("max_edits", [1, 2, 3])
-def test_crowds_of_similar_lines_lose_no_match_in_tiles(spark, monkeypatch, max_edits):
+def test_crowds_of_similar_lines_lose_no_match_in_tiles(spark, monkeypatch, max_edits, split_above):
+    monkeypatch.setattr(dedup, "SPLIT_ABOVE_LINES", split_above)
     monkeypatch.setattr(dedup, "BLOCK_LINES", 6)
     monkeypatch.setattr(dedup, "SKETCH_ABOVE_LINES", 4)
     draw = random.Random(max_edits)
@@ -51,6 +53,14 @@ def test_crowds_of_similar_lines_lose_no_match_in_tiles(spark, monkeypatch, max_
     assert_same_rows(dedup.dedup_lines(corpus(spark, rows), max_edits, 20), expected)
 
 
+def test_lines_of_one_template_are_not_all_compared(spark):
+    line = F.concat(F.lit("This page was rendered for the session "), F.md5(F.bin("id")))
+    crowd = spark.range(5_000).select(F.lit(0).alias("key"), line.alias("line"))
+    sizes = dedup.split_crowds(crowd, 2).groupBy("key").count()
+    n_pairs = sizes.agg(F.sum(F.col("count") * (F.col("count") - 1))).first()[0]
+    assert n_pairs < 5_000**2 / 1_000
+
+
 def test_very_long_lines_are_compared_whole(spark):
     line = "".join(random.Random(2).choices("abcdé ", k=100_000))
     rows = [(1, line), (2, "x" + line + "x"), (3, "yy" + line + "y")]
