@@ -44,10 +44,20 @@ def into_tiles(rows: DataFrame, member: Sequence[str], n_blocks: Column) -> Data
     Each member is drawn into a `block` of its group and copied to the `TILE` that this block forms
     with each block. Two members of one block belong to the tile of that block with itself.
     """
-    n_blocks = n_blocks.cast("int")
+    in_blocks = rows.withColumn("block", draw_block(member, n_blocks))
+    return into_open_tiles(in_blocks, n_blocks, n_open=n_blocks)
+
+
+def draw_block(member: Sequence[str], n_blocks: Column) -> Column:
+    """A block from 0 to `n_blocks` - 1 that depends only on the `member` columns."""
+    return F.pmod(F.xxhash64(*member), n_blocks).cast("int")
+
+
+def into_open_tiles(rows: DataFrame, n_blocks: Column, n_open: Column) -> DataFrame:
+    """Copy rows with a `block` only to the tiles that hold one of the first `n_open` blocks."""
+    n_partners = F.when(F.col("block") < n_open, n_blocks).otherwise(n_open).cast("int")
     return (
-        rows.withColumn("block", F.pmod(F.xxhash64(*member), n_blocks).cast("int"))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        rows.withColumn("_other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .withColumns(dict(zip(TILE, [F.least("block", "_other"), F.greatest("block", "_other")])))
         .drop("_other")
     )

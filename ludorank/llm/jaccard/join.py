@@ -8,12 +8,14 @@
 
 No link is lost, and no pair is ever a row. Shingles are compared by 64-bit hashes. Counting links
 takes time in proportion to their number, which is quadratic in a group of distinct near copies.
+Dropping near duplicates needs no counts, so it leaves out tiles whose nodes are already connected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from ludorank.functions.arrays import run_lengths, to_lists
 from ludorank.llm.common.batches import Batches, Columns, map_batches, text_slices
 from ludorank.llm.common.corpus import KeyedCorpus
-from ludorank.llm.common.groups import TILE, into_tiles, with_totals
+from ludorank.llm.common.groups import TILE, draw_block, into_open_tiles, with_totals
 from ludorank.llm.common.recurring import recurring_keys
 from ludorank.llm.jaccard.shingles import ShingleSets, frequency_levels, signatures, slots_of
 from ludorank.llm.jaccard.tiles import LINKS, link_tiles
@@ -50,6 +52,8 @@ _PROFILES = (
     "frequent array<struct<slot: int, count: int>>"
 )
 
+Search = Callable[[DataFrame], DataFrame]
+
 
 def jaccard_join(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_similarity: float = MIN_SIMILARITY
@@ -64,7 +68,7 @@ def jaccard_join(
     other. A null id counts as the largest; other columns are ignored.
     """
     corpus = KeyedCorpus(docs.select("doc_id", "text"))
-    classes = _classify(corpus.rows, shingle_words, min_similarity)
+    classes = _classify(corpus.rows, shingle_words, min_similarity, _all_links)
     named = corpus.with_id_of(classes, "root", "component_id", spread_by="doc_key")
     return named.select("doc_id", "n_shingles", "component_id", "n_links")
 
@@ -74,13 +78,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The one row with the least id, with all its columns, of each component of `jaccard_join`."""
     corpus = KeyedCorpus(docs)
-    classes = _classify(corpus.rows, shingle_words, min_similarity)
+    classes = _classify(corpus.rows, shingle_words, min_similarity, _spanning_links)
     surplus = classes.where(F.col("doc_key") != F.col("root")).select("doc_key")
     return corpus.original_columns(corpus.whole_rows.join(surplus, "doc_key", "left_anti"))
 
 
-def _classify(corpus: DataFrame, width: int, min_similarity: float) -> DataFrame:
-    """Each document's key, id, set size and number of links, and the `root` key of its class."""
+def _classify(
+    corpus: DataFrame,
+    width: int,
+    min_similarity: float,
+    links_in: Callable[[DataFrame, Search], DataFrame],
+) -> DataFrame:
+    """Each document's key, id, set size and links found, and the `root` key of its class."""
     if width < 1 or not 0 < min_similarity <= 1:
         raise ValueError("Shingles need a word or more, and the similarity must be in (0, 1]")
     threshold = Fraction(min_similarity).limit_denominator()
@@ -91,7 +100,8 @@ def _classify(corpus: DataFrame, width: int, min_similarity: float) -> DataFrame
     )
     nodes = members.where(F.col("doc_key") == F.col("node")).select("node", "copies", "n_shingles")
     shared = _shared_signatures(corpus, profiles, width, threshold).join(nodes, "node")
-    links = materialize(_search(_shards(materialize(shared)), corpus, width, threshold))
+    search = partial(_search, corpus=corpus, width=width, threshold=threshold)
+    links = links_in(_in_blocks(_shards(materialize(shared))), search)
 
     linked = lookup(members, _merge_trees(links), ["node"], spread_by=["doc_key"], how="left")
     has_words = F.col("n_shingles") > 0
@@ -149,17 +159,67 @@ def _shards(shared: DataFrame) -> DataFrame:
     return places.withColumn("earlier_shards", F.slice("shards", 1, "at")).drop("shards", "at")
 
 
+def _in_blocks(shards: DataFrame) -> DataFrame:
+    sized = with_totals(shards, "shard", ["node"], n_blocks=_blocks_for(F.lit(True)))
+    return sized.withColumn("block", draw_block(["node"], F.col("n_blocks")))
+
+
+def _blocks_for(is_member: Column) -> Column:
+    """An aggregate: how many blocks of bounded size some nodes of a shard need."""
+    n_nodes, n_shingles = F.count_if(is_member), F.sum(F.when(is_member, F.col("n_shingles")))
+    load = F.greatest(n_nodes / BLOCK_NODES, n_shingles / BLOCK_SHINGLES)
+    return F.least(F.ceil(load), n_nodes).cast("int")
+
+
+def _all_links(shards: DataFrame, search: Search) -> DataFrame:
+    return search(shards.withColumn("n_open", F.col("n_blocks")))
+
+
+def _spanning_links(shards: DataFrame, search: Search) -> DataFrame:
+    """Enough links to give the same components as all links would.
+
+    The first block of a shard meets every other, which connects most of a crowd of near copies at
+    a linear cost. Only the nodes that this leaves out must then meet all the rest.
+    """
+    shards = materialize(shards)
+    links = search(shards.withColumn("n_open", F.lit(1)))
+    rest = shards.where(F.col("block") > 0)
+    if rest.isEmpty():
+        return links
+    return links.union(search(materialize(_reopened(rest, _merge_trees(links)))))
+
+
+def _reopened(shards: DataFrame, trees: DataFrame) -> DataFrame:
+    """New blocks, of which the first `n_open` hold the nodes outside a shard's largest tree."""
+    rooted = shards.join(trees.select("node", "root"), "node", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")))
+    sizes = rooted.groupBy("shard", "root").count()
+    largest = sizes.groupBy("shard").agg(F.max(F.struct("count", "root")).root.alias("largest"))
+    is_open, n_open = F.col("root") != F.col("largest"), F.col("n_open")
+    sized = with_totals(
+        lookup(rooted, largest, ["shard"], spread_by=["node"]),
+        "shard",
+        ["node"],
+        having=n_open > 0,
+        n_open=_blocks_for(is_open),
+        n_closed=_blocks_for(~is_open),
+    )
+    closed_block = n_open + draw_block(["node"], F.col("n_closed"))
+    block = F.when(is_open, draw_block(["node"], n_open)).otherwise(closed_block)
+    return sized.withColumns({"block": block, "n_blocks": n_open + F.col("n_closed")})
+
+
 def _search(shards: DataFrame, corpus: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    load = F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_shingles") / BLOCK_SHINGLES)
-    sized = with_totals(shards, "shard", ["node"], n_blocks=F.least(F.ceil(load), F.count("*")))
+    """The stored links of the tiles that hold one of the first `n_open` blocks of their shard."""
     texts = corpus.select(F.col("doc_key").alias("node"), "text")
     tiles = (
-        into_tiles(sized.join(texts, "node"), ["node"], F.col("n_blocks"))
+        into_open_tiles(shards.join(texts, "node"), F.col("n_blocks"), F.col("n_open"))
         .withColumn("tile", F.xxhash64("shard", *TILE))
         .repartition(shuffle_width(corpus.sparkSession), "tile")
         .sortWithinPartitions("tile", "shard", *TILE)
     )
-    return map_batches(tiles, lambda batches: link_tiles(batches, width, threshold), LINKS)
+    links = map_batches(tiles, lambda batches: link_tiles(batches, width, threshold), LINKS)
+    return materialize(links)
 
 
 def _merge_trees(links: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from ludorank.llm.jaccard.shingles import ShingleSets, frequency_levels, signatu
 from ludorank.statements import duckdb_statement
 from tests.compare import assert_same_rows, assert_same_table, run_sql
 from tests.llm import brute_force as plain
-from tests.llm.corpora import corpus, tidy_rows, untidy_rows
+from tests.llm.corpora import corpus, edited, prose, tidy_rows, untidy_rows
 
 SETS = st.sets(st.integers(0, 30), min_size=1)
 LEVELS = frequency_levels(np.array([3, 8, 9]) << 4, np.array([5, 500, 50]))
@@ -69,3 +69,28 @@ def test_the_first_of_each_class_stays_with_all_its_columns(spark):
 def test_report_equals_its_statement(spark, sample_dir):
     expected = run_sql(duckdb_statement("shingle_components"), sample_dir)
     assert_same_table(queries.near_duplicate_components(spark, sample_dir), expected)
+
+
+@pytest.mark.parametrize("block_nodes", [1, 4])
+def test_filter_finds_every_component_among_the_tiles_it_keeps(spark, monkeypatch, block_nodes):
+    docs = corpus(spark, tidy_rows())
+    firsts = {row.component_id for row in join.jaccard_join(docs).collect()}
+    monkeypatch.setattr(join, "BLOCK_NODES", block_nodes)
+    assert sorted(row.doc_id for row in join.drop_near_duplicates(docs).collect()) == sorted(firsts)
+
+
+def test_filter_works_through_a_crowd_of_near_copies_at_linear_cost(spark, monkeypatch):
+    monkeypatch.setattr(join, "BLOCK_NODES", 10)
+    into_tiles, members, copies = join.into_open_tiles, [], []
+
+    def counted(shards, *blocks):
+        tiles = into_tiles(shards, *blocks)
+        members.append(shards.selectExpr("count(*)", "sum(n_blocks)").first())
+        copies.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(join, "into_open_tiles", counted)
+    crowd = [(at, edited(prose("crowd", 150), at, 1)) for at in range(1_000)]
+    assert [row.doc_id for row in join.drop_near_duplicates(corpus(spark, crowd)).collect()] == [0]
+    n_members, copies_in_all_tiles = members[0]
+    assert sum(copies) < 3 * n_members < copies_in_all_tiles / 10
