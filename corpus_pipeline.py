@@ -18,13 +18,15 @@ from ludorank.llm.quality import classifier
 from ludorank.llm.queries import BYTE_RANKS
 from ludorank.llm.tokens.byte_bpe import encode_documents
 from ludorank.llm.tokens.encoder import vocabulary_path
+from ludorank.operators.skew import narrowed_to
 from ludorank.sources.folders import materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labelled documents rejects."""
-    features = classifier.document_features(read_documents(spark, sf_dir))
-    model = classifier.fit_quality_model(features, read_labels(spark, sf_dir))
+    labels = read_labels(spark, sf_dir)
+    labelled = narrowed_to(read_documents(spark, sf_dir), labels.select("doc_id"))
+    model = classifier.fit_quality_model(classifier.document_features(labelled), labels)
     return classifier.keep_good_documents(docs, model)
 
 
