@@ -15,6 +15,8 @@ import numpy as np
 
 # The cost of probing a long list relative to merging short ones, as measured in the paper.
 PROBE_COST = 0.0085
+# A list of at least this many sets is dense if it holds more than half of all.
+MIN_DENSE_SETS = 16
 
 
 class InvertedIndex:
@@ -27,17 +29,43 @@ class InvertedIndex:
         # All lists lie in one sorted array, in which list i starts at the value i * n_sets.
         self._postings = np.sort(list_no * len(sets) + set_no)
         self._set_no = self._postings % len(sets)
+        self._is_dense = np.bincount(list_no) >= max(len(sets) // 2 + 1, MIN_DENSE_SETS)
+        slots = (np.flatnonzero(self._is_dense)[:, None] * len(sets) + np.arange(len(sets))).ravel()
+        self._gap_lists, self._gap_sets = np.divmod(slots[~self._has(slots)], len(sets))
 
     def overlapping(
         self, query: np.ndarray, min_overlap: int, among: range
     ) -> tuple[np.ndarray, np.ndarray]:
         """The sets `among` some numbers that share `min_overlap` elements or more, and how many.
 
-        This is DivideSkip. Fewer than `min_overlap` of the longest lists are set aside, so a result
-        must occur often enough in the short ones. Only what does is looked up in the long ones.
+        Among near copies most lists are dense, and a merge of those could skip nothing. They are
+        probed once for all queries, and only their gaps are counted here.
         """
         nearest = np.minimum(np.searchsorted(self._elements, query), len(self._elements) - 1)
-        lists = nearest[self._elements[nearest] == query] * self._n_sets
+        list_no = nearest[self._elements[nearest] == query]
+        is_dense = self._is_dense[list_no]
+        if not is_dense.any():
+            return self._divide_skip(list_no, min_overlap, among)
+
+        is_asked = np.zeros(len(self._elements), bool)
+        is_asked[list_no] = True
+        n_gaps = np.bincount(self._gap_sets[is_asked[self._gap_lists]], minlength=self._n_sets)
+        overlaps = np.count_nonzero(is_dense) - n_gaps[among.start : among.stop]
+        still_needed = max(min_overlap - overlaps.max(initial=0), 1)
+        found, further = self._divide_skip(list_no[~is_dense], still_needed, among)
+        overlaps[found - among.start] += further
+        enough = np.flatnonzero(overlaps >= min_overlap)
+        return enough + among.start, overlaps[enough]
+
+    def _divide_skip(
+        self, list_no: np.ndarray, min_overlap: int, among: range
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The sets that occur in `min_overlap` of some lists or more, and in how many.
+
+        Fewer than `min_overlap` of the longest lists are set aside, so a result must occur often
+        enough in the short ones. Only what does is looked up in the long ones.
+        """
+        lists = list_no * self._n_sets
         starts, ends = np.searchsorted(self._postings, [lists + among.start, lists + among.stop])
         longest_first = np.argsort(starts - ends)[: np.count_nonzero(ends - starts)]
         if len(longest_first) < min_overlap:
@@ -52,11 +80,12 @@ class InvertedIndex:
         merged = list(merge_skip(short_lists, min_overlap - len(long)))
         candidates, overlaps = np.array(merged, np.int64).reshape(-1, 2).T
 
-        probes = np.sort(lists[long])[:, None] + candidates
-        found = self._postings.take(np.searchsorted(self._postings, probes), mode="clip")
-        overlaps = overlaps + (found == probes).sum(axis=0)
+        overlaps = overlaps + self._has(np.sort(lists[long])[:, None] + candidates).sum(axis=0)
         return candidates[overlaps >= min_overlap], overlaps[overlaps >= min_overlap]
 
+    def _has(self, probes: np.ndarray) -> np.ndarray:
+        return self._postings.take(np.searchsorted(self._postings, probes), mode="clip") == probes
+
 
 def merge_skip(lists: list[list[int]], min_count: int) -> Iterator[tuple[int, int]]:
     """Each value that is in at least `min_count` of some ascending lists, with its count."""

@@ -19,6 +19,7 @@ from tests.llm import brute_force as plain
 from tests.llm.corpora import corpus, edited, prose, tidy_rows, untidy_rows
 
 SETS = st.sets(st.integers(0, 30), min_size=1)
+CHANGES = st.sets(st.integers(0, 18), max_size=4)
 LEVELS = frequency_levels(np.array([3, 8, 9]) << 4, np.array([5, 500, 50]))
 
 
@@ -36,6 +37,16 @@ def test_divide_skip_finds_exact_overlaps(sets, query, min_overlap):
     assert found == {at: overlap for at, overlap in overlaps.items() if overlap >= min_overlap}
 
 
+@given(st.lists(CHANGES, min_size=20, max_size=40), CHANGES, st.integers(1, 14), st.integers(0, 9))
+def test_dense_lists_of_near_copies_give_exact_overlaps(changes, asked, min_overlap, first):
+    query, *sets = (set(range(12)) ^ changed for changed in [asked, *changes])
+    index = InvertedIndex([np.array(sorted(one)) for one in sets])
+    among = range(first, len(sets) - first)
+    found = dict(zip(*index.overlapping(np.array(sorted(query)), min_overlap, among)))
+    overlaps = {at: len(sets[at] & query) for at in among}
+    assert found == {at: overlap for at, overlap in overlaps.items() if overlap >= min_overlap}
+
+
 @settings(max_examples=500)
 @given(st.lists(st.sampled_from(["ab", "ab", "ab", "a", "b"]), max_size=25), st.integers(0, 25))
 def test_sets_exactly_at_the_threshold_share_a_signature(holders, at):
