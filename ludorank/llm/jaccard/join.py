@@ -6,20 +6,21 @@
 3. Shards are cut into tiles of bounded size, in which DivideSkip finds the exact overlaps.
 4. The trees that the tiles return are merged into components.
 
-No link is lost, and no pair is ever a row. Shingles are compared by 64-bit hashes. Counting links
-takes time in proportion to their number, which is quadratic in a group of distinct near copies.
-Dropping near duplicates needs no counts, so it leaves out tiles whose nodes are already connected.
+No link is lost, and no pair is ever a row. Shingles are compared by 64-bit hashes. In a crowd of
+distinct near copies, the links among those close to its centre are counted at linear cost (see
+`cliques`), and only the others must meet the whole crowd. Dropping near duplicates needs no counts,
+so it leaves out all tiles whose nodes are already connected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from fractions import Fraction
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludorank.functions.arrays import run_lengths, to_lists
@@ -27,6 +28,7 @@ from ludorank.llm.common.batches import Batches, Columns, map_batches, text_slic
 from ludorank.llm.common.corpus import KeyedCorpus
 from ludorank.llm.common.groups import TILE, draw_block, into_open_tiles, with_totals
 from ludorank.llm.common.recurring import recurring_keys
+from ludorank.llm.jaccard.cliques import find_cliques
 from ludorank.llm.jaccard.shingles import ShingleSets, frequency_levels, signatures, slots_of
 from ludorank.llm.jaccard.tiles import LINKS, link_tiles
 from ludorank.operators.components import fold_into_stars
@@ -52,7 +54,13 @@ _PROFILES = (
     "frequent array<struct<slot: int, count: int>>"
 )
 
-Search = Callable[[DataFrame], DataFrame]
+
+class _Matching(NamedTuple):
+    """The `text` of each `node`, and what it takes for two of them to link."""
+
+    texts: DataFrame
+    width: int
+    threshold: Fraction
 
 
 def jaccard_join(
@@ -87,7 +95,7 @@ def _classify(
     corpus: DataFrame,
     width: int,
     min_similarity: float,
-    links_in: Callable[[DataFrame, Search], DataFrame],
+    links_in: Callable[[DataFrame, _Matching], DataFrame],
 ) -> DataFrame:
     """Each document's key, id, set size and links found, and the `root` key of its class."""
     if width < 1 or not 0 < min_similarity <= 1:
@@ -100,8 +108,8 @@ def _classify(
     )
     nodes = members.where(F.col("doc_key") == F.col("node")).select("node", "copies", "n_shingles")
     shared = _shared_signatures(corpus, profiles, width, threshold).join(nodes, "node")
-    search = partial(_search, corpus=corpus, width=width, threshold=threshold)
-    links = links_in(_in_blocks(_shards(materialize(shared))), search)
+    matching = _Matching(corpus.select(F.col("doc_key").alias("node"), "text"), width, threshold)
+    links = links_in(_in_blocks(_shards(materialize(shared))), matching)
 
     linked = lookup(members, _merge_trees(links), ["node"], spread_by=["doc_key"], how="left")
     has_words = F.col("n_shingles") > 0
@@ -171,28 +179,41 @@ def _blocks_for(is_member: Column) -> Column:
     return F.least(F.ceil(load), n_nodes).cast("int")
 
 
-def _all_links(shards: DataFrame, search: Search) -> DataFrame:
-    return search(shards.withColumn("n_open", F.col("n_blocks")))
+def _all_links(shards: DataFrame, matching: _Matching) -> DataFrame:
+    """Every link once: those within a clique from its size, and the others from a search."""
+    is_crowd = F.col("n_blocks") > 1
+    crowds = materialize(shards.where(is_crowd))
+    if crowds.isEmpty():
+        return _search_first_blocks(shards, matching)
+    cliques = find_cliques(crowds, *matching)
+    small = _rooted(shards.where(~is_crowd), cliques).withColumn("n_open", F.lit(1))
+    large = _reopened(crowds, cliques).select(small.columns)
+    return cliques.union(_search(small.union(large), matching))
 
 
-def _spanning_links(shards: DataFrame, search: Search) -> DataFrame:
+def _spanning_links(shards: DataFrame, matching: _Matching) -> DataFrame:
     """Enough links to give the same components as all links would.
 
     The first block of a shard meets every other, which connects most of a crowd of near copies at
     a linear cost. Only the nodes that this leaves out must then meet all the rest.
     """
     shards = materialize(shards)
-    links = search(shards.withColumn("n_open", F.lit(1)))
+    links = _search_first_blocks(shards, matching)
     rest = shards.where(F.col("block") > 0)
     if rest.isEmpty():
         return links
-    return links.union(search(materialize(_reopened(rest, _merge_trees(links)))))
+    return links.union(_search(materialize(_reopened(rest, _merge_trees(links))), matching))
+
+
+def _rooted(shards: DataFrame, trees: DataFrame) -> DataFrame:
+    """Add the `root` of each node's tree, or the node itself if it is in none."""
+    rooted = shards.join(trees.select("node", "root"), "node", "left")
+    return rooted.withColumn("root", F.coalesce("root", "node"))
 
 
 def _reopened(shards: DataFrame, trees: DataFrame) -> DataFrame:
     """New blocks, of which the first `n_open` hold the nodes outside a shard's largest tree."""
-    rooted = shards.join(trees.select("node", "root"), "node", "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")))
+    rooted = materialize(_rooted(shards, trees))
     sizes = rooted.groupBy("shard", "root").count()
     largest = sizes.groupBy("shard").agg(F.max(F.struct("count", "root")).root.alias("largest"))
     is_open, n_open = F.col("root") != F.col("largest"), F.col("n_open")
@@ -209,13 +230,17 @@ def _reopened(shards: DataFrame, trees: DataFrame) -> DataFrame:
     return sized.withColumns({"block": block, "n_blocks": n_open + F.col("n_closed")})
 
 
-def _search(shards: DataFrame, corpus: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """The stored links of the tiles that hold one of the first `n_open` blocks of their shard."""
-    texts = corpus.select(F.col("doc_key").alias("node"), "text")
+def _search_first_blocks(shards: DataFrame, matching: _Matching) -> DataFrame:
+    return _search(shards.withColumns({"root": F.col("node"), "n_open": F.lit(1)}), matching)
+
+
+def _search(shards: DataFrame, matching: _Matching) -> DataFrame:
+    """The stored links across `root`s in the tiles that hold one of the first `n_open` blocks."""
+    texts, width, threshold = matching
     tiles = (
         into_open_tiles(shards.join(texts, "node"), F.col("n_blocks"), F.col("n_open"))
         .withColumn("tile", F.xxhash64("shard", *TILE))
-        .repartition(shuffle_width(corpus.sparkSession), "tile")
+        .repartition(shuffle_width(texts.sparkSession), "tile")
         .sortWithinPartitions("tile", "shard", *TILE)
     )
     links = map_batches(tiles, lambda batches: link_tiles(batches, width, threshold), LINKS)

@@ -45,7 +45,10 @@ class _Linker:
         self._nodes, self._copies, self._block, self._low, self._high = (
             rows[name].to_numpy() for name in ("node", "copies", "block", *TILE)
         )
-        self._earlier_shards = [frozenset(shards) for shards in rows["earlier_shards"].to_pylist()]
+        self._met_in = [
+            frozenset([*shards, ("tree", root)])
+            for shards, root in zip(rows["earlier_shards"].to_pylist(), rows["root"].to_pylist())
+        ]
         self._parents = np.arange(len(rows))
         self._n_links = np.zeros(len(rows), np.int64)
 
@@ -65,9 +68,9 @@ class _Linker:
 
         index = None
         for query, size, first, end in zip(queries, query_sizes, firsts, ends):
-            # Two sets can share several shards. Only the first of those looks at them.
-            is_new = self._earlier_shards[query].isdisjoint
-            new = [at for at in range(first, end) if is_new(self._earlier_shards[indexed[at]])]
+            # Two sets that share an earlier shard or a known tree have been dealt with there.
+            is_new = self._met_in[query].isdisjoint
+            new = [at for at in range(first, end) if is_new(self._met_in[indexed[at]])]
             if new:
                 index = index or InvertedIndex([self._sets[row] for row in indexed])
                 required = -(-part * (sizes + size) // (part + whole))

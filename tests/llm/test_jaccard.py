@@ -2,6 +2,7 @@
 
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from ludorank.llm import queries
 from ludorank.llm.common.text import bounds_of
 from ludorank.llm.jaccard import join
+from ludorank.llm.jaccard.cliques import is_near_centre
 from ludorank.llm.jaccard.divide_skip import InvertedIndex, merge_skip
 from ludorank.llm.jaccard.shingles import ShingleSets, frequency_levels, signatures
 from ludorank.statements import duckdb_statement
@@ -57,6 +59,14 @@ def test_sets_exactly_at_the_threshold_share_a_signature(holders, at):
     assert set(keys[set_no == 0]) & set(keys[set_no == 1])
 
 
+@given(st.lists(CHANGES, min_size=2, max_size=20), st.integers(0, 16), st.integers(1, 20))
+def test_all_sets_near_a_centre_link_with_each_other(changes, centre_size, twentieths):
+    centre, threshold = np.arange(centre_size), Fraction(twentieths, 20)
+    sets = filter(None, (set(range(centre_size)) ^ changed for changed in changes))
+    near = [one for one in sets if is_near_centre(np.array(sorted(one)), centre, threshold)]
+    assert all(len(a & b) >= threshold * len(a | b) for a, b in combinations(near, 2))
+
+
 def test_classes_and_links_equal_those_of_all_pairs(spark, rows):
     found = join.jaccard_join(corpus(spark, rows), 3, 0.9)
     assert_same_rows(found, plain.jaccard_classes(rows, 3, 90))
@@ -90,6 +100,26 @@ def test_filter_finds_every_component_among_the_tiles_it_keeps(spark, monkeypatc
     assert sorted(row.doc_id for row in join.drop_near_duplicates(docs).collect()) == sorted(firsts)
 
 
+def test_links_of_a_tight_crowd_are_counted_without_tiling_it(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(join, "BLOCK_NODES", 10)
+    into_tiles, copies = join.into_open_tiles, []
+
+    def counted(*arguments):
+        tiles = into_tiles(*arguments)
+        copies.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(join, "into_open_tiles", counted)
+    crowd = [edited(prose("crowd", 170), seed, 1) for seed in range(400)]
+    outliers = [edited(prose("crowd", 170), -seed, 2 + seed % 2) for seed in range(1, 7)]
+    rows = list(enumerate(outliers + crowd + crowd[:30] + outliers[:2]))
+    expected = plain.jaccard_classes(rows, 3, 90)
+    assert len({row["n_links"] for row in expected}) > 2
+    assert_same_rows(join.jaccard_join(corpus(spark, rows), 3, 0.9), expected)
+    # All tiles of the crowd would hold each node 40 times.
+    assert sum(copies) < 10 * len(crowd)
+
+
 def test_filter_works_through_a_crowd_of_near_copies_at_linear_cost(spark, monkeypatch):
     monkeypatch.setattr(join, "BLOCK_NODES", 10)
     into_tiles, members, copies = join.into_open_tiles, [], []
