@@ -1,8 +1,10 @@
 """Components, clusters, neighbours by ratings and the sketches."""
 
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ludorank import plans
@@ -63,6 +65,29 @@ def test_neighbours_shuffle_each_rating_once_per_block_and_not_per_pair(spark):
     assert shuffled == 3 * 3_000
 
 
+def test_a_tile_of_neighbours_takes_few_bytes_per_rating(monkeypatch):
+    monkeypatch.setattr(co_ratings, "PRODUCTS_PER_CHUNK", 5_000)
+    n_ratings, in_arrow = 400_000, []
+
+    def batches():
+        for users in np.split(np.arange(n_ratings // 2), 100):
+            items, ones = (users[:, None] + [0, 1]).ravel() % 1_000, np.ones(2 * len(users))
+            names = ["item_id", "weight", "n_slices"]
+            entries = pa.StructArray.from_arrays([items, ones, ones.astype(int)], names)
+            lists = pa.ListArray.from_arrays(range(0, len(items) + 1, 2), entries)
+            in_arrow.append(pa.total_allocated_bytes())
+            yield pa.record_batch({"user_id": users, "block": users * 0, "entries": lists})
+
+    tracemalloc.start()
+    try:
+        found = pa.Table.from_batches(co_ratings._multiply_tile(batches(), [], 10, 3))
+        kept, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found["n_common"].to_pylist() == [200] * 2_000
+    assert peak - kept + max(in_arrow) - in_arrow[0] < 64 * n_ratings
+
+
 def test_items_lie_nearest_to_their_own_cluster(spark, data_dir):
     vectors = plain.vectors_by_id(stored_rows(data_dir, "item_factors"), "item_id")
     rows = rows_of(plans.cluster_items_by_factors(spark, data_dir))
