@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,16 @@ from pyspark.sql import functions as F
 
 from ludorank.functions.vectors import dot
 from ludorank.operators.model import ITEM, USER, FactorModel, ModelGrid
-from ludorank.operators.sizing import use_all_cores
-from ludorank.operators.skew import lookup
+from ludorank.operators.sizing import cores, fits_broadcast, use_all_cores
+from ludorank.operators.skew import HotKeys, lookup
 from ludorank.sources.folders import materialize
 
 VECTOR_COLUMNS = ("user_vector", "item_vector")
 
+# A task holds the item vectors of one block in a hash table, at worst one for each of its pairs.
+MAX_BLOCK_BYTES = 256 << 20
+BYTES_PER_HASHED_ROW = 100
+
 
 def predict_ratings(
     model: FactorModel,
@@ -104,10 +109,47 @@ def _with_vectors(
 ) -> DataFrame:
     """Join `user_vector` and `item_vector` to the pairs.
 
-    Users go first: they are the larger side, so a shuffle for them carries no vectors yet.
+    Users go first: they are the larger side, so a shuffle for them carries no vectors yet. Where
+    the items would take a second shuffle of many pairs, both sides are joined in blocks instead.
     """
+    if not (fits_broadcast(model.vectors(ITEM)) or fits_broadcast(pairs.select(ITEM))):
+        return _join_in_blocks(model, pairs, row_key, how)
     joined = use_all_cores(pairs, *row_key)
     for key, column in zip((USER, ITEM), VECTOR_COLUMNS):
         vectors = model.vectors(key).toDF(key, column)
         joined = lookup(joined, vectors, [key], spread_by=row_key, how=how, keys_from=pairs)
     return joined
+
+
+def _join_in_blocks(
+    model: FactorModel, pairs: DataFrame, row_key: Sequence[str], how: str
+) -> DataFrame:
+    """Shuffle the pairs once, without vectors, into blocks of users.
+
+    A block receives one copy of each vector that its pairs mention. The pairs of a hot user are cut
+    into slices, which go to consecutive blocks.
+    """
+    users = model.vectors(USER).toDF(USER, "user_vector")
+    items = model.vectors(ITEM).toDF(ITEM, "item_vector")
+    entry_bytes = 4 if dict(items.dtypes)["item_vector"] == "array<float>" else 8
+    n_pairs, row_bytes = pairs.count(), BYTES_PER_HASHED_ROW + entry_bytes * model.rank
+    n_blocks = max(math.ceil(n_pairs * row_bytes / MAX_BLOCK_BYTES), cores(pairs.sparkSession))
+
+    # Equal ids hash alike only if they have the same type.
+    block = F.shiftright(F.xxhash64(F.col(USER).try_cast(users.schema[USER].dataType)), 1)
+    if hot := HotKeys(pairs, [USER], n_pairs // (4 * n_blocks) + 1):
+        pairs, users = hot.slice(pairs, row_key, "_slice"), hot.copy_to_slices(users, "_slice")
+        users = users.where(F.col("_slice") < n_blocks)
+        block += F.coalesce("_slice", F.lit(0))
+    block = F.pmod(block, F.lit(n_blocks)).cast("int")
+    pairs, users = (rows.withColumn("_block", block).drop("_slice") for rows in (pairs, users))
+    wanted = pairs.select("_block", ITEM).distinct().join(items, ITEM)
+
+    pairs, users, wanted = (
+        rows.repartitionById(n_blocks, "_block") for rows in (pairs, users, wanted)
+    )
+    return (
+        pairs.join(users.hint("merge"), ["_block", USER], how)
+        .join(wanted.hint("shuffle_hash"), ["_block", ITEM], how)
+        .drop("_block")
+    )
