@@ -56,10 +56,14 @@ def approx_error_quantiles(
 
 def model_error_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the saved model is weak or blind, by user activity and item popularity."""
-    scored = _scored_ratings(spark, data_dir, drop_cold=False)
-    return evaluation.error_by_activity(scored, stored_triples(spark, data_dir))
+    bands = evaluation.activity_bands(stored_triples(spark, data_dir))
+    return evaluation.error_by_activity(_scored_ratings(spark, data_dir, drop_cold=False, **bands))
 
 
-def _scored_ratings(spark: SparkSession, data_dir: str, drop_cold: bool) -> DataFrame:
+def _scored_ratings(
+    spark: SparkSession, data_dir: str, drop_cold: bool, **details: DataFrame
+) -> DataFrame:
     model, triples = read_model(spark, data_dir), stored_triples(spark, data_dir)
-    return scoring.predict_ratings(model, triples, ["rating_id"], drop_cold=drop_cold)
+    return scoring.predict_ratings(
+        model, triples, ["rating_id"], drop_cold=drop_cold, details=details
+    )

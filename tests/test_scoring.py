@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 
+from ludorank import plans
 from ludorank.operators.model import FactorModel
 from ludorank.operators.scoring import predict_ratings
 from ludorank.sources.tables import small_table
+from tests.tables import write_tables
 from tests.traffic import shuffle_traffic
 
 RANK = 50
@@ -40,3 +42,19 @@ def test_hot_cold_and_repeated_pairs_are_each_scored_once(spark, model, drop_col
         if not {user, item} & {None, -1}:
             expected[at] = pytest.approx(USERS[user].astype(float) @ ITEMS[item], rel=1e-12)
     assert len(scored) == len(expected) and {row.id: row.prediction for row in scored} == expected
+
+
+def test_activity_bands_take_no_further_shuffle_of_the_ratings(spark, as_if_large, tmp_path):
+    drawn = np.random.default_rng(6).integers(0, [400, 100, 10], (60_000, 3)).tolist()
+    data = write_tables(
+        tmp_path,
+        item_ratings=[(at, "", *triple, "") for at, triple in enumerate(drawn)],
+        user_factors=list(enumerate(USERS[:350].tolist())),
+        item_factors=list(enumerate(ITEMS[:90].tolist())),
+    )
+    with shuffle_traffic(spark) as overall:
+        summary = plans.evaluate_saved_model(spark, data).first()
+    with shuffle_traffic(spark) as banded:
+        (row,) = plans.model_error_by_activity(spark, data).collect()
+    assert row[:5] == (100, 100, 60_000, summary.n_scored, pytest.approx(summary.mse))
+    assert banded.written < 1.3 * overall.written
