@@ -5,13 +5,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ludorank.operators.als import Setting, blocks, continue_als, train_als, train_als_grid
+from ludorank.operators.als import Setting, blocks, continue_als, fold_in, train_als, train_als_grid
 from ludorank.operators.als.ridge import RidgeProblems
 from ludorank.operators.als.tasks import Layout
 from ludorank.operators.scoring import predict_rating
 from ludorank.sources.tables import ratings_from_rows, small_table
 from tests import brute_force as plain
 from tests.compare import rows_of
+from tests.traffic import shuffle_traffic
 
 FIVE_RATINGS = [(1, 1, 5), (1, 2, 1), (2, 1, 1), (2, 2, 5), (3, 1, 5)]
 
@@ -94,3 +95,17 @@ def test_seed_decides_the_start(lopsided):
 def test_senseless_settings_are_refused(lopsided, wrong):
     with pytest.raises(ValueError):
         train_als(lopsided, **wrong)
+
+
+def test_folding_in_sends_single_precision_vectors_as_they_are(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MIN_BLOCKS", 12)
+    ratings = spark.range(20_000).selectExpr("id DIV 40 user_id", "id % 97 item_id", "7.3f rating")
+    vectors = list(enumerate(np.random.default_rng(2).normal(size=(500, 50)).tolist()))
+    single = small_table(spark, vectors, "user_id bigint, features array<float>")
+    double = single.selectExpr("user_id", "cast(features AS array<double>) features")
+    with shuffle_traffic(spark) as narrow:
+        found = fold_in(ratings, single)
+    with shuffle_traffic(spark) as wide:
+        expected = fold_in(ratings, double)
+    assert sorted(found.collect()) == sorted(expected.collect())
+    assert narrow.written < 0.85 * wide.written
