@@ -1,10 +1,12 @@
 """The least squares engine: known answers, hot keys, and independence from the data's layout."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ludorank.functions.arrays import from_binary, to_binary
 from ludorank.operators.als import Setting, blocks, continue_als, fold_in, train_als, train_als_grid
 from ludorank.operators.als.ridge import RidgeProblems
 from ludorank.operators.als.tasks import Layout
@@ -54,6 +56,18 @@ def test_vanishing_regularization_gives_the_least_norm_solution():
     np.testing.assert_allclose(problems.solve(np.array([[1e6, 0, 0]]), 1e-9), [[4e-6, 0, 0]])
 
 
+@pytest.mark.parametrize("n_chunks", [1, 3])
+def test_delivered_vectors_are_not_copied_into_the_memory_pool(n_chunks):
+    records = np.zeros(6_000, Layout([(50, 0.1)], "float").record)
+    records["id"], records["vector"] = np.arange(6_000), np.arange(6_000)[:, None]
+    parts = np.split(records, n_chunks)
+    parcels = pa.chunked_array([to_binary(np.array([1, len(part) - 1]), part) for part in parts])
+    before = pa.total_allocated_bytes()
+    delivered = from_binary(parcels, records.dtype)
+    assert pa.total_allocated_bytes() - before < records.nbytes / 100
+    assert (delivered == records).all() and np.shares_memory(delivered, records) == (n_chunks == 1)
+
+
 def test_missing_rating_of_the_five_is_predicted(spark):
     model = train_als(ratings_from_rows(spark, FIVE_RATINGS), rank=1, iterations=20, reg=0.01)
     assert predict_rating(model, 3, 2) == pytest.approx(4.953, abs=0.01)
