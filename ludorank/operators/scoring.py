@@ -16,9 +16,10 @@ from ludorank.sources.folders import materialize
 
 VECTOR_COLUMNS = ("user_vector", "item_vector")
 
-# A task holds the item vectors of one block in a hash table, at worst one for each of its pairs.
+# A task holds the user vectors of one block in a hash table, and sorts the block's pairs by item.
 MAX_BLOCK_BYTES = 256 << 20
 BYTES_PER_HASHED_ROW = 100
+BYTES_PER_SORTED_PAIR = 64
 
 
 def predict_ratings(
@@ -135,14 +136,16 @@ def _join_in_blocks(
 ) -> DataFrame:
     """Shuffle the pairs once, without vectors, into blocks of users.
 
-    A block receives one copy of each vector that its pairs mention. The pairs of a hot user are cut
-    into slices, which go to consecutive blocks.
+    A block receives one copy of each vector that its pairs mention. Item vectors are merged in
+    rather than held, so blocks can be large and copies few. The pairs of a hot user are cut into
+    slices, which go to consecutive blocks.
     """
     users = model.vectors(USER).toDF(USER, "user_vector")
     items = model.vectors(ITEM).toDF(ITEM, "item_vector")
-    entry_bytes = 4 if dict(items.dtypes)["item_vector"] == "array<float>" else 8
+    entry_bytes = 4 if dict(users.dtypes)["user_vector"] == "array<float>" else 8
     n_pairs, row_bytes = pairs.count(), BYTES_PER_HASHED_ROW + entry_bytes * model.rank
-    n_blocks = max(math.ceil(n_pairs * row_bytes / MAX_BLOCK_BYTES), cores(pairs.sparkSession))
+    held_bytes = users.count() * row_bytes + n_pairs * BYTES_PER_SORTED_PAIR
+    n_blocks = max(math.ceil(held_bytes / MAX_BLOCK_BYTES), cores(pairs.sparkSession))
 
     # Equal ids hash alike only if they have the same type.
     block = F.shiftright(F.xxhash64(F.col(USER).try_cast(users.schema[USER].dataType)), 1)
@@ -156,15 +159,15 @@ def _join_in_blocks(
         if hot:
             rows = hot.copy_to_slices(rows, "_slice").where(F.col("_slice") < n_blocks)
         rows = rows.withColumn("_block", block).drop("_slice")
-        return rows.repartitionById(n_blocks, "_block").hint("merge")
-
-    joined = pairs.repartitionById(n_blocks, "_block")
-    if USER in details:
-        joined = joined.join(to_user_blocks(details[USER]), ["_block", USER], "left")
-    joined = joined.join(to_user_blocks(users), ["_block", USER], how)
+        return rows.repartitionById(n_blocks, "_block").hint("shuffle_hash")
 
     wanted = pairs.select("_block", ITEM).distinct()
     if ITEM in details:
         wanted = wanted.join(details[ITEM], ITEM, "left")
     wanted = wanted.join(items, ITEM, how).repartitionById(n_blocks, "_block")
-    return joined.join(wanted.hint("shuffle_hash"), ["_block", ITEM], how).drop("_block")
+
+    joined = pairs.repartitionById(n_blocks, "_block")
+    joined = joined.join(wanted.hint("merge"), ["_block", ITEM], how)
+    if USER in details:
+        joined = joined.join(to_user_blocks(details[USER]), ["_block", USER], "left")
+    return joined.join(to_user_blocks(users), ["_block", USER], how).drop("_block")

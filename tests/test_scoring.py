@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from ludorank import plans
+from ludorank.operators import scoring
 from ludorank.operators.model import FactorModel
 from ludorank.operators.scoring import predict_ratings
 from ludorank.sources.tables import small_table
@@ -58,3 +59,27 @@ def test_activity_bands_take_no_further_shuffle_of_the_ratings(spark, as_if_larg
         (row,) = plans.model_error_by_activity(spark, data).collect()
     assert row[:5] == (100, 100, 60_000, summary.n_scored, pytest.approx(summary.mse))
     assert banded.written < 1.3 * overall.written
+
+
+@pytest.fixture
+def many_items(as_if_large, monkeypatch, tmp_path):
+    """Tables in which memory sets the number of blocks, and the true error of every rating."""
+    monkeypatch.setattr(scoring, "MAX_BLOCK_BYTES", 1 << 20)
+    monkeypatch.setattr(scoring, "cores", lambda _: 2)
+    users, items = np.split(USERS[:2_400], [400])
+    drawn = np.random.default_rng(7).integers(0, [400, 2_000, 10], (60_000, 3))
+    data = write_tables(
+        tmp_path,
+        item_ratings=[(at, "", *triple, "") for at, triple in enumerate(drawn.tolist())],
+        user_factors=list(enumerate(users.tolist())),
+        item_factors=list(enumerate(items.tolist())),
+    )
+    return data, drawn[:, 2] - (users[drawn[:, 0]].astype(float) * items[drawn[:, 1]]).sum(axis=1)
+
+
+def test_evaluation_copies_item_vectors_to_few_blocks(spark, many_items):
+    data, errors = many_items
+    with shuffle_traffic(spark) as traffic:
+        summary = plans.evaluate_saved_model(spark, data).first()
+    assert (summary.n_scored, summary.mse) == (len(errors), pytest.approx(np.mean(errors**2)))
+    assert traffic.written < len(errors) * RANK * 4 / 3
