@@ -83,3 +83,12 @@ def test_evaluation_copies_item_vectors_to_few_blocks(spark, many_items):
         summary = plans.evaluate_saved_model(spark, data).first()
     assert (summary.n_scored, summary.mse) == (len(errors), pytest.approx(np.mean(errors**2)))
     assert traffic.written < len(errors) * RANK * 4 / 3
+
+
+def test_error_quantiles_copy_item_vectors_to_few_blocks(spark, many_items):
+    data, errors = many_items
+    with shuffle_traffic(spark) as traffic:
+        rows = plans.approx_error_quantiles(spark, data).collect()
+    shares = [np.mean(np.abs(errors) <= row.abs_error) for row in rows]
+    assert shares == pytest.approx([0.25, 0.5, 0.75, 0.9, 0.99], abs=0.001)
+    assert traffic.written < len(errors) * RANK * 4 / 3
